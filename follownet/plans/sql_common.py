@@ -22,7 +22,7 @@ PARSE_ID = (
 
 # Edges parsed from the raw dump: fields 1 and 2 split at commas must both be ids.
 DUMP_EDGES_CTE = (
-    "f AS (SELECT "
+    "f AS (SELECT value, "
     + PARSE_ID.format("split_part(value, ',', 1)")
     + " AS src, "
     + PARSE_ID.format("CASE WHEN strpos(value, ',') > 0 THEN split_part(value, ',', 2) ELSE '' END")
