@@ -30,7 +30,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the configured shared folder."""
     root = checkpoint_root(spark)
     jsc = spark.sparkContext._jsc
-    if jsc.getCheckpointDir().isEmpty():
+    if not jsc.getCheckpointDir().isPresent():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return root
 
