@@ -50,3 +50,31 @@ def write_version(df: DataFrame, table: str) -> str:
     path = f"{table.rstrip('/')}/{PREFIX}{number:08d}"
     df.write.parquet(path)
     return path
+
+
+def version_path(table: str, number: int) -> str:
+    return f"{table.rstrip('/')}/{PREFIX}{number:08d}"
+
+
+def read_at_most(spark: SparkSession, table: str, number: int) -> DataFrame | None:
+    """The latest complete version numbered at most ``number``."""
+    complete = [v for v, done in _versions(spark, table) if done and v <= number]
+    return spark.read.parquet(version_path(table, complete[-1])) if complete else None
+
+
+def write_version_at(df: DataFrame, table: str, number: int) -> bool:
+    """Write ``df`` as version ``number`` unless that version is already complete.
+
+    Used where a version is tied to an external sequence number (a micro-batch id), so a replay
+    of the same step finds its version done and writes nothing.
+    """
+    spark = df.sparkSession
+    done = dict(_versions(spark, table))
+    if done.get(number):
+        return False
+    path = version_path(table, number)
+    if number in done:
+        # An earlier attempt stopped before finishing; write beside it and let readers skip it.
+        raise RuntimeError(f"incomplete version {path} exists; remove it or choose another table")
+    df.write.parquet(path)
+    return True
