@@ -40,10 +40,33 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/follownet/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint, so lost executors never replay long lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Lost executors then never replay the lineage behind it, and the plan that reads it back is
+    a plain file scan whose size estimate is the file size. (A ``checkpoint()`` would carry the
+    old plan's size estimate forward, and in a loop that estimate compounds without bound.)
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, df: DataFrame) -> None:
+    """Delete the folder behind a DataFrame that :func:`cut_lineage` wrote in this run.
+
+    Only a ``stage-`` folder directly under this library's work area is removed.
+    """
+    jvm = spark.sparkContext._jvm
+    own = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/follownet")
+    fs = own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    own_root = fs.makeQualified(own).toString().rstrip("/")
+    folders = {path.rsplit("/", 1)[0] for path in df.inputFiles()}
+    for folder in folders:
+        parent, name = folder.rsplit("/", 1)
+        if parent.rstrip("/") == own_root and name.startswith("stage-"):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
