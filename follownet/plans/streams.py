@@ -24,7 +24,10 @@ EVENTS_GLOB = "follow_events.parquet"
 PAIR_SCHEMA = "user_id long, follower_id long, event_time timestamp, event_id long, action string"
 
 
-def _stream(spark: SparkSession, folder: str) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """The event stream: the folder's ``follow_events`` table, or every file landing in ``source``."""
+    if source is not None:
+        return J.event_stream(spark, source)
     return J.event_stream(spark, folder, EVENTS_GLOB)
 
 
@@ -34,22 +37,24 @@ def _latest(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return agg.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def stream_follow_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_follow_ingest(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:
     out = out or work_path(spark, "stream_follow_ingest")
-    J.ingest(spark, _stream(spark, folder), out, f"{out}/_checkpoint")
+    J.ingest(spark, _stream(spark, folder, source), out, f"{out}/_checkpoint")
     return read_committed(spark, f"{out}/clean", J.CLEAN_SCHEMA).drop(BATCH)
 
 
-def stream_hourly_follows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_hourly_follows(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:
     out = out or work_path(spark, "stream_hourly_follows")
-    J.hourly_counts(spark, _stream(spark, folder), f"{out}/updates", f"{out}/_checkpoint")
+    J.hourly_counts(spark, _stream(spark, folder, source), f"{out}/updates", f"{out}/_checkpoint")
     updates = read_committed(spark, f"{out}/updates", "window_start timestamp, follows long, unfollows long")
     return _latest(updates, ["window_start"], ["follows", "unfollows"])
 
 
-def stream_trending_accounts(spark: SparkSession, folder: str, k: int = 10, out: str | None = None) -> DataFrame:
+def stream_trending_accounts(
+    spark: SparkSession, folder: str, k: int = 10, out: str | None = None, source: str | None = None
+) -> DataFrame:
     out = out or work_path(spark, "stream_trending_accounts")
-    J.daily_follow_counts(spark, _stream(spark, folder), f"{out}/updates", f"{out}/_checkpoint")
+    J.daily_follow_counts(spark, _stream(spark, folder, source), f"{out}/updates", f"{out}/_checkpoint")
     updates = read_committed(spark, f"{out}/updates", "day_number int, user_id long, follows long")
     counts = _latest(updates, ["day_number", "user_id"], ["follows"])
     order = Window.partitionBy("day_number").orderBy(F.desc("follows"), F.asc("user_id"))
@@ -79,7 +84,7 @@ def _follower_counts(users: DataFrame, snapshot: DataFrame, states: DataFrame) -
     )
 
 
-def stream_follower_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_follower_counts(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:
     """Follower counts maintained per micro-batch for the accounts the batch touched."""
     out = out or work_path(spark, "stream_follower_counts")
     snapshot = _snapshot_pairs(spark, folder)
@@ -95,7 +100,7 @@ def stream_follower_counts(spark: SparkSession, folder: str, out: str | None = N
         counts = _follower_counts(touched, snapshot.join(touched, "user_id", "left_semi"), states)
         commit_once(counts, counts_root, batch_id)
 
-    J.pair_states(spark, _stream(spark, folder), f"{out}/_checkpoint", on_batch)
+    J.pair_states(spark, _stream(spark, folder, source), f"{out}/_checkpoint", on_batch)
     streamed = _latest(read_committed(spark, counts_root, "user_id long, followers long"), ["user_id"], ["followers"])
     # Accounts no event touched keep their snapshot count.
     untouched = snapshot.join(streamed.select("user_id"), "user_id", "left_anti")
@@ -105,7 +110,7 @@ def stream_follower_counts(spark: SparkSession, folder: str, out: str | None = N
     return streamed.unionByName(base)
 
 
-def stream_graph_update(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+def stream_graph_update(spark: SparkSession, folder: str, table: str | None = None, source: str | None = None) -> DataFrame:
     """Keep a follow table current: each micro-batch upserts followed pairs and deletes unfollowed ones.
 
     Version 0 of the table is the distinct snapshot pairs; micro-batch ``b`` writes version
@@ -121,7 +126,7 @@ def stream_graph_update(spark: SparkSession, folder: str, table: str | None = No
         added = changed.where(F.col("action") == FOLLOW).select("user_id", "follower_id")
         versioned.write_version_at(kept.unionByName(added), table, batch_id + 1)
 
-    J.pair_states(spark, _stream(spark, folder), f"{table}/_checkpoint", on_batch)
+    J.pair_states(spark, _stream(spark, folder, source), f"{table}/_checkpoint", on_batch)
     return spark.read.parquet(versioned.latest_version_path(spark, table))
 
 
