@@ -19,8 +19,10 @@ def latest_by(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFr
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def latest_profiles(profiles: DataFrame) -> DataFrame:
-    cols = list(PROFILE_COLUMNS)
+def latest_profiles(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest crawl of each account; ``columns`` limits what is carried through the shuffle."""
+    wanted = list(PROFILE_COLUMNS) if columns is None else list(columns)
+    cols = ["account_id", "crawled_at"] + [c for c in wanted if c not in ("account_id", "crawled_at")]
     return latest_by(profiles.select(*cols), "account_id", "crawled_at", cols)
 
 

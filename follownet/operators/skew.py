@@ -5,9 +5,9 @@ join sends every row of a hot key to one task. :func:`salted_join` finds the hot
 splits each over several buckets: rows of the heavy side are spread by a hash of the whole row,
 and the light side's rows for that key are copied into every bucket.
 
-Hot keys are those holding more rows than an average shuffle partition, so there are at most as
-many hot keys as shuffle partitions; that bound is what makes it safe to collect and broadcast
-them. Salts come from a hash of row values, never from a random number, so a task retried after
+Hot keys are those holding more than half the rows of an average shuffle partition, so there are
+at most twice as many hot keys as shuffle partitions; that bound is what makes it safe to collect
+and broadcast them. Salts come from a hash of row values, never from a random number, so a task retried after
 an executor loss recomputes the same buckets.
 """
 
@@ -26,26 +26,27 @@ BUCKETS = "_buckets"
 
 
 def hot_keys(heavy: DataFrame, on: list[str], partitions: int | None = None) -> DataFrame | None:
-    """Keys of ``heavy`` holding more rows than an average partition, with their bucket count.
+    """Keys of ``heavy`` holding more than half an average partition, with their bucket count.
 
-    Returns a small DataFrame ``(*on, _buckets)`` (at most ``partitions`` rows), or None when no key
-    is hot. Runs two small actions over the partial-aggregated key counts.
+    Returns a small DataFrame ``(*on, _buckets)`` (at most ``2 * partitions`` rows), or None when no
+    key is hot. Runs two small actions over the partial-aggregated key counts.
     """
     spark = heavy.sparkSession
     partitions = partitions or shuffle_partitions(spark)
     counts = heavy.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     per_partition = max(1, total // partitions)
+    threshold = max(1, per_partition // 2)
     top = (
-        counts.where(F.col("_n") > per_partition)
+        counts.where(F.col("_n") > threshold)
         .orderBy(F.desc("_n"))
-        .limit(partitions)
+        .limit(2 * partitions)
         .collect()
     )
     if not top:
         return None
     rows = [
-        tuple(r[k] for k in on) + (min(partitions, math.ceil(r["_n"] / per_partition)),)
+        tuple(r[k] for k in on) + (min(partitions, max(2, math.ceil(r["_n"] / threshold))),)
         for r in top
     ]
     key_fields = [f for f in heavy.schema.fields if f.name in on]

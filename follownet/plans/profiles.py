@@ -26,7 +26,7 @@ def profile_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def handle_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return P.handle_collisions(P.latest_profiles(read_profiles(spark, folder)))
+    return P.handle_collisions(P.latest_profiles(read_profiles(spark, folder), ["screen_name"]))
 
 
 def spam_label_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,11 +39,11 @@ def dangling_follow_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspended_follower_share(spark: SparkSession, folder: str) -> DataFrame:
     simple = simple_edges(as_edges(read_edges(spark, folder)))
-    return P.suspended_follower_share(simple, P.latest_profiles(read_profiles(spark, folder)))
+    return P.suspended_follower_share(simple, P.latest_profiles(read_profiles(spark, folder), ["status"]))
 
 
 def followers_by_language(spark: SparkSession, folder: str) -> DataFrame:
-    return P.followers_by_language(read_edges(spark, folder), P.latest_profiles(read_profiles(spark, folder)))
+    return P.followers_by_language(read_edges(spark, folder), P.latest_profiles(read_profiles(spark, folder), ["lang"]))
 
 
 _LATEST = (
