@@ -49,15 +49,22 @@ def adjacent_edge_pairs(edges: DataFrame, strategy: str = "salted") -> DataFrame
     )
 
 
-def path_tally(edges: DataFrame, strategy: str = "salted", weighted: DataFrame | None = None) -> DataFrame:
+def path_tally(
+    edges: DataFrame,
+    strategy: str = "salted",
+    weighted: DataFrame | None = None,
+    second: DataFrame | None = None,
+) -> DataFrame:
     """``(a, c, n_paths)``: number of two-hop paths from ``a`` to ``c`` with multiplicity.
 
-    Copies are collapsed to weights before the join, and the products are summed per endpoint
-    pair by a partial aggregate in the join's own stage, so no path row is ever shuffled.
+    Copies are collapsed to weights ``(src, dst, copies)`` before the join, and the products are
+    summed per endpoint pair by a partial aggregate in the join's own stage, so no path row is
+    ever shuffled. ``weighted`` / ``second`` give ready weights for the first / second hop.
     """
     m = weighted if weighted is not None else multiplicity(edges)
+    m2 = second if second is not None else m
     first = m.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("copies").alias("m1"))
-    second = m.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("copies").alias("m2"))
+    second = m2.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("copies").alias("m2"))
     joined = _join(first, second, ["b"], strategy)
     return joined.groupBy("a", "c").agg(F.sum(F.col("m1") * F.col("m2")).alias("n_paths"))
 

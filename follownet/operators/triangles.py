@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from follownet.operators.edges import multiplicity, undirected_links, weighted_links
 from follownet.operators.paths import _join, path_tally, two_hop
 from follownet.operators.skew import salted_join
+from follownet.session import cut_lineage
 
 # Largest number of distinct edges that may be broadcast to every task.
 BROADCAST_EDGE_LIMIT = 2_000_000
@@ -51,13 +52,12 @@ def closed_path_rows(edges: DataFrame, strategy: str = "salted") -> DataFrame:
     return paths.join(_closing(edges).distinct(), ["a", "c"], "left_semi").select("a", "b", "c")
 
 
-def _pruned_weights(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _pruned_weights(m: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Weighted edges for the two path hops, keeping only edges that can lie on a closed walk.
 
     A first hop ``a -> b`` needs an edge into ``a``; a second hop ``b -> c`` needs an edge out of
     ``c``. Both tests are semi joins; they drop no closed walk.
     """
-    m = multiplicity(edges)
     has_in = m.select(F.col("dst").alias("src")).distinct()
     has_out = m.select(F.col("src").alias("dst")).distinct()
     first = m.join(has_in, "src", "left_semi")
@@ -65,34 +65,41 @@ def _pruned_weights(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return first, second
 
 
-def closed_tally(edges: DataFrame, strategy: str = "salted") -> DataFrame:
-    """``(a, c, n_paths, n_closing)`` restricted to pairs closed by at least one edge."""
-    first, second = _pruned_weights(edges)
+def closed_tally(edges: DataFrame, strategy: str = "salted", weights: DataFrame | None = None) -> DataFrame:
+    """``(a, c, n_paths, n_closing)`` restricted to pairs closed by at least one edge.
+
+    ``weights`` is the edge multiplicity table if the caller has already materialised it.
+    """
+    m = weights if weights is not None else multiplicity(edges)
+    first, second = _pruned_weights(m)
     m1 = first.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("copies").alias("m1"))
     m2 = second.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("copies").alias("m2"))
     paths = _join(m1, m2, ["b"], strategy).groupBy("a", "c").agg(
         F.sum(F.col("m1") * F.col("m2")).alias("n_paths")
     )
-    closing = multiplicity(edges).select(
-        F.col("dst").alias("a"), F.col("src").alias("c"), F.col("copies").alias("n_closing")
-    )
+    closing = m.select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("copies").alias("n_closing"))
     if strategy == "broadcast":
         return paths.join(F.broadcast(closing), ["a", "c"])
     return paths.join(closing, ["a", "c"])
 
 
-def checked_strategy(edges: DataFrame, strategy: str, limit: int = BROADCAST_EDGE_LIMIT) -> str:
+def checked_strategy(weights: DataFrame, strategy: str, limit: int = BROADCAST_EDGE_LIMIT) -> str:
     """Keep ``broadcast`` only if the distinct edges fit under ``limit``; else fall back to salting."""
     if strategy != "broadcast":
         return strategy
-    distinct_edges = multiplicity(edges).count()
-    return "broadcast" if distinct_edges <= limit else "salted"
+    return "broadcast" if weights.count() <= limit else "salted"
+
+
+def _weights(edges: DataFrame) -> DataFrame:
+    """The edge multiplicity table, written once: the count jobs read it several times."""
+    return cut_lineage(multiplicity(edges), "weights")
 
 
 def closed_walk_count(edges: DataFrame, strategy: str = "salted") -> DataFrame:
     """One row ``(closed_walks, triangles)``: ``W`` and ``W div 3``."""
-    strategy = checked_strategy(edges, strategy)
-    total = closed_tally(edges, strategy).agg(
+    m = _weights(edges)
+    strategy = checked_strategy(m, strategy)
+    total = closed_tally(edges, strategy, m).agg(
         F.coalesce(F.sum(F.col("n_paths") * F.col("n_closing")), F.lit(0)).cast("long").alias("closed_walks")
     )
     return total.select("closed_walks", F.expr("closed_walks div 3").alias("triangles"))
@@ -100,8 +107,9 @@ def closed_walk_count(edges: DataFrame, strategy: str = "salted") -> DataFrame:
 
 def closed_path_count(edges: DataFrame, strategy: str = "salted") -> DataFrame:
     """One row ``(closed_paths, triangles)``: ``S`` and ``S div 3``."""
-    strategy = checked_strategy(edges, strategy)
-    total = closed_tally(edges, strategy).agg(
+    m = _weights(edges)
+    strategy = checked_strategy(m, strategy)
+    total = closed_tally(edges, strategy, m).agg(
         F.coalesce(F.sum("n_paths"), F.lit(0)).cast("long").alias("closed_paths")
     )
     return total.select("closed_paths", F.expr("closed_paths div 3").alias("triangles"))
@@ -141,13 +149,16 @@ def _oriented(links: DataFrame) -> DataFrame:
     )
 
 
-def triangle_rows(links: DataFrame) -> DataFrame:
+def triangle_rows(links: DataFrame, written: bool = False) -> DataFrame:
     """Every undirected triangle once, as ``(v, u, w, cw, ccw)``.
 
     ``v < u < w`` in degree order; ``cw = m(v,u) m(u,w) m(w,v)`` and ``ccw = m(v,w) m(w,u) m(u,v)``
-    weigh its two directed orientations. ``links`` is :func:`weighted_links` output.
+    weigh its two directed orientations. ``links`` is :func:`weighted_links` output; it and the
+    oriented links are each written once, since every later step reads them more than once.
     """
-    up = _oriented(links)
+    if not written:
+        links = cut_lineage(links, "links")
+    up = cut_lineage(_oriented(links), "oriented")
     first = up.select(F.col("lo").alias("v"), F.col("hi").alias("u"), F.col("f").alias("f1"), F.col("b").alias("b1"))
     second = up.select(F.col("lo").alias("u"), F.col("hi").alias("w"), F.col("f").alias("f2"), F.col("b").alias("b2"))
     closing = up.select(F.col("lo").alias("v"), F.col("hi").alias("w"), F.col("f").alias("f3"), F.col("b").alias("b3"))
@@ -167,8 +178,8 @@ def whole_graph_closed_walks(edges: DataFrame) -> DataFrame:
     walks on three distinct accounts come in three rotations; walks that revisit an account use a
     self-loop once (three rotations) or three times.
     """
-    links = weighted_links(edges)
-    distinct_part = triangle_rows(links).select(
+    links = cut_lineage(weighted_links(edges), "links")
+    distinct_part = triangle_rows(links, written=True).select(
         (F.col("cw") + F.col("ccw")).alias("t"), F.lit(0).cast("long").alias("l2"), F.lit(0).cast("long").alias("l3")
     )
     loops = (

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.operators import triangles as T
-from follownet.operators.edges import as_edges, cap_ids, simple_edges
+from follownet.operators.edges import as_edges, cap_ids, multiplicity, simple_edges
 from follownet.operators.paths import path_tally
 from follownet.plans.sql_common import DUMP_EDGES_CTE, EDGES_CTE, LINKS_CTE, SIMPLE_CTE, closed_paths_sql, closed_walks_sql
-from follownet.session import work_path
+from follownet.session import cut_lineage, work_path
 from follownet.sources import lines as L
 from follownet.sources import sinks
 from follownet.sources.tables import read_edge_lines, read_edges
@@ -49,12 +49,13 @@ def triangle_count_mr_semi(spark: SparkSession, folder: str, max_id: int = WIDE_
     back, keeps pairs closed by an edge ``c -> a`` and counts. ``S`` is published as an observed
     metric, and ``S div 3`` is written as one ``Answer :<TAB>N`` line.
     """
-    edges = _dump_edges(spark, folder, max_id)
     out = out or work_path(spark, "triangle_count_mr_semi")
+    weights = cut_lineage(multiplicity(_dump_edges(spark, folder, max_id)), "weights")
+    first, second = T._pruned_weights(weights)
     staged = f"{out}/paths"
-    path_tally(edges).select("a", "c", "n_paths").write.option("header", "false").csv(staged)
+    path_tally(first, weighted=first, second=second).select("a", "c", "n_paths").write.option("header", "false").csv(staged)
     tally = sinks.read_csv(spark, staged, "a long, c long, n_paths long")
-    closing = edges.select(F.col("dst").alias("a"), F.col("src").alias("c")).distinct()
+    closing = weights.select(F.col("dst").alias("a"), F.col("src").alias("c"))
     closed = tally.join(closing, ["a", "c"], "left_semi")
     result = closed.agg(F.coalesce(F.sum("n_paths"), F.lit(0)).cast("long").alias("closed_paths")).select(
         "closed_paths", F.expr("closed_paths div 3").alias("triangles")
