@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import multiplicity, undirected_links, weighted_links
-from follownet.operators.paths import _join, path_tally, two_hop
+from follownet.operators.paths import _join, two_hop
 from follownet.operators.skew import salted_join
 from follownet.session import cut_lineage
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from follownet.operators import paths, triangles
 from follownet.operators.edges import as_edges, cap_ids
