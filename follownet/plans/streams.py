@@ -110,24 +110,48 @@ def stream_follower_counts(spark: SparkSession, folder: str, out: str | None = N
     return streamed.unionByName(base)
 
 
-def stream_graph_update(spark: SparkSession, folder: str, table: str | None = None, source: str | None = None) -> DataFrame:
+def current_follows(spark: SparkSession, table: str) -> DataFrame:
+    """Read the follow table: its latest compacted version merged with the newer micro-batch deltas.
+
+    Version ``k`` holds every change of micro-batches below ``k``; each delta row is the pair's
+    latest state after its micro-batch, so the newest delta of a pair decides.
+    """
+    number = versioned.latest_version_number(spark, table)
+    base = spark.read.parquet(versioned.version_path(table, number))
+    deltas = read_committed(spark, f"{table}/deltas", "user_id long, follower_id long, present boolean")
+    newest = _latest(deltas.where(F.col(BATCH) >= number), ["user_id", "follower_id"], ["present"])
+    kept = base.join(newest.select("user_id", "follower_id"), ["user_id", "follower_id"], "left_anti")
+    added = newest.where(F.col("present")).select("user_id", "follower_id")
+    return kept.unionByName(added)
+
+
+def stream_graph_update(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    source: str | None = None,
+    compact_every: int = 10,
+) -> DataFrame:
     """Keep a follow table current: each micro-batch upserts followed pairs and deletes unfollowed ones.
 
-    Version 0 of the table is the distinct snapshot pairs; micro-batch ``b`` writes version
-    ``b + 1`` from the latest earlier version, so a replayed micro-batch finds its version done.
+    The table is merge-on-read. Version 0 is the distinct snapshot pairs. Micro-batch ``b``
+    commits only the pairs it touched, each with its present/absent state, as delta ``b`` (work in
+    proportion to the micro-batch); every ``compact_every`` micro-batches the merged table is
+    written as version ``b + 1``. Replayed micro-batches find their delta and version done.
     """
     table = table or work_path(spark, "stream_follow_table")
     if versioned.read_at_most(spark, table, 0) is None:
         versioned.write_version_at(_snapshot_pairs(spark, folder), table, 0)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        previous = versioned.read_at_most(spark, table, batch_id)
-        kept = previous.join(changed.select("user_id", "follower_id"), ["user_id", "follower_id"], "left_anti")
-        added = changed.where(F.col("action") == FOLLOW).select("user_id", "follower_id")
-        versioned.write_version_at(kept.unionByName(added), table, batch_id + 1)
+        delta = changed.select("user_id", "follower_id", (F.col("action") == FOLLOW).alias("present"))
+        commit_once(delta, f"{table}/deltas", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            merged = current_follows(spark, table)
+            versioned.write_version_at(merged, table, batch_id + 1)
 
     J.pair_states(spark, _stream(spark, folder, source), f"{table}/_checkpoint", on_batch)
-    return spark.read.parquet(versioned.latest_version_path(spark, table))
+    return current_follows(spark, table)
 
 
 # Reference SQL stating each job's final result (DuckDB, tables registered as views).

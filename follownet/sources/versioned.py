@@ -32,6 +32,13 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def latest_version_number(spark: SparkSession, table: str) -> int:
+    complete = [v for v, done in _versions(spark, table) if done]
+    if not complete:
+        raise FileNotFoundError(f"{table} has no complete version")
+    return complete[-1]
+
+
 def latest_version_path(spark: SparkSession, table: str) -> str | None:
     complete = [v for v, done in _versions(spark, table) if done]
     return f"{table.rstrip('/')}/{PREFIX}{complete[-1]:08d}" if complete else None

@@ -49,3 +49,16 @@ def test_stream_restart_equals_batch(spark, data_root, tmp_path, name):
     assert_same(result, sql, folder)
     # A third run with nothing new changes nothing.
     assert_same(job(spark, folder, **{out_arg: out, "source": str(source)}), sql, folder)
+
+
+def test_graph_update_compaction(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    source = tmp_path / "landing"
+    source.mkdir()
+    table = str(tmp_path / "follows")
+    _land(str(source), None, folder, parts=5, upto=3)
+    streams.stream_graph_update(spark, folder, table=table, source=str(source), compact_every=2).count()
+    _land(str(source), None, folder, parts=5, upto=5)
+    result = streams.stream_graph_update(spark, folder, table=table, source=str(source), compact_every=2)
+    assert_same(result, streams.STREAM_GRAPH_UPDATE_SQL, folder)
+    assert os.path.isdir(os.path.join(table, "v=00000002"))
