@@ -45,17 +45,16 @@ def hot_keys(heavy: DataFrame, on: list[str], partitions: int | None = None) ->
     )
     if not top:
         return None
+    fields = [heavy.schema[k] for k in on]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in fields]
+        + [T.StructField(BUCKETS, T.IntegerType(), False)]
+    )
     rows = [
         tuple(r[k] for k in on) + (min(partitions, max(2, math.ceil(r["_n"] / threshold))),)
         for r in top
     ]
-    key_fields = [f for f in heavy.schema.fields if f.name in on]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField(BUCKETS, T.IntegerType(), False)]
-    )
-    ordered = [tuple(row[on.index(f.name)] for f in key_fields) + (row[-1],) for row in rows]
-    return spark.createDataFrame(ordered, schema)
+    return spark.createDataFrame(rows, schema)
 
 
 def salted_join(

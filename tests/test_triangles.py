@@ -116,6 +116,8 @@ def test_random_multigraphs_match_brute_force(spark, seed):
     assert triangles.closed_walk_count(e).first()[0] == w
     assert triangles.whole_graph_closed_walks(e).first()[0] == w
     assert triangles.closed_path_count(e).first()[0] == s
+    deg = degrees.degree_table(e).agg(F.sum("in_degree"), F.sum("out_degree")).first()
+    assert deg[0] == deg[1] == len(pairs)
     tally = paths.closure_tally(e)
     assert tally.agg(F.sum(F.col("n_paths") * F.col("n_closing"))).first()[0] == (w or None)
     assert triangles.directed_triangle_count(simple_edges(e)).first()[0] == directed
