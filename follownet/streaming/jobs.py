@@ -56,34 +56,49 @@ def run_to_end(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int
     query.awaitTermination()
 
 
-def ingest(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
+def ingest(spark: SparkSession, stream_factory: Callable[[], DataFrame], out: str, checkpoint: str) -> None:
     """Append each clean event once (its first arrival) to ``out/clean``; rejects go to ``out/quarantine``.
 
-    A micro-batch keeps its earliest copy of every ``event_id`` and drops ids committed by earlier
-    micro-batches (an anti join against ``out/clean`` limited to earlier batch ids, so a replayed
-    batch computes exactly what it computed the first time).
+    Two streaming queries over the same source run one after the other:
+
+    * unusable rows (no follower, unknown action) are appended to ``out/quarantine/invalid``;
+    * valid rows are aggregated per ``event_id`` in the state store: the earliest copy
+      (``min_by`` on ``ingest_time``), the number of copies, and the first and latest micro-batch
+      the id was seen in (the batch timestamp). In update mode a micro-batch emits the ids it
+      touched; those first seen in this batch go to ``out/clean``, and ids seen again (or seen
+      several times at once) are recorded in ``out/quarantine/duplicates`` with their copy count.
+
+    The state store answers "seen before?" per key, so no micro-batch rereads the clean table.
     """
-    clean_root, quarantine_root = f"{out}/clean", f"{out}/quarantine"
+    invalid_root = f"{out}/quarantine/invalid"
+    dup_root = f"{out}/quarantine/duplicates"
+    clean_root = f"{out}/clean"
+
+    def handle_invalid(batch: DataFrame, batch_id: int) -> None:
+        rejected = batch.select(*E.EVENT_COLUMNS[:3], F.col("raw_action").alias("action"), *E.EVENT_COLUMNS[4:], "reason")
+        commit_once(rejected, invalid_root, batch_id)
+
+    rejected = E.normalise(stream_factory()).where(F.col("reason").isNotNull())
+    run_to_end(rejected, f"{checkpoint}/invalid", handle_invalid)
+
+    valid = valid_events(stream_factory()).withColumn("_seen_at", F.current_timestamp())
+    per_event = valid.groupBy("event_id").agg(
+        F.min_by(F.struct(*E.EVENT_COLUMNS), F.col("ingest_time")).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+        F.min("_seen_at").alias("first_seen"),
+        F.max("_seen_at").alias("last_seen"),
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        norm = E.normalise(batch)
-        invalid = norm.where(F.col("reason").isNotNull())
-        valid = norm.where(F.col("reason").isNull())
-        seen = read_committed(spark, clean_root, CLEAN_SCHEMA, before=batch_id).select("event_id")
-        order = Window.partitionBy("event_id").orderBy("ingest_time")
-        numbered = valid.withColumn("_n", F.row_number().over(order)).join(
-            seen.withColumn("_seen", F.lit(True)), "event_id", "left"
-        )
-        keep = numbered.where((F.col("_n") == 1) & F.col("_seen").isNull())
-        dups = numbered.where((F.col("_n") > 1) | F.col("_seen").isNotNull()).withColumn("reason", F.lit("duplicate"))
-        rejected = invalid.select(*E.EVENT_COLUMNS[:3], F.col("raw_action").alias("action"), *E.EVENT_COLUMNS[4:], "reason")
-        rejected = rejected.unionByName(
-            dups.select(*E.EVENT_COLUMNS[:3], F.col("raw_action").alias("action"), *E.EVENT_COLUMNS[4:], "reason")
+    def handle_events(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen"))
+        commit_once(fresh.select(*[F.col(f"first.{c}").alias(c) for c in E.EVENT_COLUMNS]), clean_root, batch_id)
+        repeated = batch.where((F.col("first_seen") != F.col("last_seen")) | (F.col("copies") > 1))
+        commit_once(
+            repeated.select(*[F.col(f"first.{c}").alias(c) for c in E.EVENT_COLUMNS], F.lit("duplicate").alias("reason"), "copies"),
+            dup_root, batch_id,
         )
-        commit_once(rejected, quarantine_root, batch_id)
-        commit_once(keep.select(*E.EVENT_COLUMNS), clean_root, batch_id)
 
-    run_to_end(stream, checkpoint, handle)
+    run_to_end(per_event, f"{checkpoint}/events", handle_events, mode="update")
 
 
 def _update_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
