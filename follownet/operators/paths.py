@@ -16,10 +16,20 @@ from follownet.operators.edges import multiplicity
 from follownet.operators.skew import salted_join
 
 STRATEGIES = ("salted", "shuffle", "broadcast", "auto")
+# Most rows a join may ship to every task as a broadcast side.
+BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def _join(first: DataFrame, second: DataFrame, on: list[str], strategy: str, how: str = "inner") -> DataFrame:
-    """Join ``first`` (light side) with ``second`` (heavy side) by ``strategy``."""
+def _join(
+    first: DataFrame, second: DataFrame, on: list[str], strategy: str, how: str = "inner", checked: bool = False
+) -> DataFrame:
+    """Join ``first`` (light side) with ``second`` (heavy side) by ``strategy``.
+
+    ``broadcast`` counts ``second`` first (unless the caller already did, ``checked``) and falls
+    back to the salted shuffle join when it holds more than ``BROADCAST_ROW_LIMIT`` rows.
+    """
+    if strategy == "broadcast" and not checked and second.count() > BROADCAST_ROW_LIMIT:
+        strategy = "salted"
     if strategy == "salted":
         joined = salted_join(second, first, on, "inner" if how == "inner" else how)
         return joined
@@ -32,11 +42,11 @@ def _join(first: DataFrame, second: DataFrame, on: list[str], strategy: str, how
     raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
 
 
-def two_hop(edges: DataFrame, strategy: str = "salted") -> DataFrame:
+def two_hop(edges: DataFrame, strategy: str = "salted", checked: bool = False) -> DataFrame:
     """Every ordered pair of edge rows ``(a->b, b->c)`` as ``(a, b, c)``, copies multiplied."""
     first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     second = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    return _join(first, second, ["b"], strategy).select("a", "b", "c")
+    return _join(first, second, ["b"], strategy, checked=checked).select("a", "b", "c")
 
 
 def adjacent_edge_pairs(edges: DataFrame, strategy: str = "salted") -> DataFrame:

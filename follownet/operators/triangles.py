@@ -23,7 +23,7 @@ from follownet.operators.paths import _join, two_hop
 from follownet.operators.skew import salted_join
 from follownet.session import cut_lineage
 
-# Largest number of distinct edges that may be broadcast to every task.
+# Largest number of edges that may be broadcast to every task.
 BROADCAST_EDGE_LIMIT = 2_000_000
 
 
@@ -37,7 +37,8 @@ def closed_walk_rows(edges: DataFrame, strategy: str = "salted") -> DataFrame:
 
     ``p = d`` and ``q = a``; each rotation of a triangle is its own row.
     """
-    paths = two_hop(edges, strategy).select("a", F.col("c").alias("d"))
+    strategy = checked_strategy(edges, strategy)
+    paths = two_hop(edges, strategy, checked=True).select("a", F.col("c").alias("d"))
     closing = edges.select(F.col("src").alias("d"), F.col("dst").alias("a"))
     if strategy == "broadcast":
         joined = paths.join(F.broadcast(closing), ["d", "a"])
@@ -74,7 +75,7 @@ def closed_tally(edges: DataFrame, strategy: str = "salted", weights: DataFrame
     first, second = _pruned_weights(m)
     m1 = first.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("copies").alias("m1"))
     m2 = second.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("copies").alias("m2"))
-    paths = _join(m1, m2, ["b"], strategy).groupBy("a", "c").agg(
+    paths = _join(m1, m2, ["b"], strategy, checked=True).groupBy("a", "c").agg(
         F.sum(F.col("m1") * F.col("m2")).alias("n_paths")
     )
     closing = m.select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("copies").alias("n_closing"))
@@ -84,7 +85,7 @@ def closed_tally(edges: DataFrame, strategy: str = "salted", weights: DataFrame
 
 
 def checked_strategy(weights: DataFrame, strategy: str, limit: int = BROADCAST_EDGE_LIMIT) -> str:
-    """Keep ``broadcast`` only if the distinct edges fit under ``limit``; else fall back to salting."""
+    """Keep ``broadcast`` only if the edge table to ship fits under ``limit`` rows; else salt."""
     if strategy != "broadcast":
         return strategy
     return "broadcast" if weights.count() <= limit else "salted"

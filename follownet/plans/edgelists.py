@@ -41,8 +41,7 @@ def reversed_edges(spark: SparkSession, folder: str) -> DataFrame:
 def two_hop_paths_broadcast(spark: SparkSession, folder: str, max_id: int = 500) -> DataFrame:
     """Two-hop paths among ids below ``max_id`` with the second hop broadcast once its size is checked."""
     edges = cap_ids(as_edges(read_edges(spark, folder)), max_id)
-    strategy = triangles.checked_strategy(edges, "broadcast")
-    return paths.two_hop(edges, strategy)
+    return paths.two_hop(edges, "broadcast")
 
 
 def closed_walk_rows(spark: SparkSession, folder: str, max_id: int = CAP) -> DataFrame:
