@@ -57,3 +57,20 @@ def test_hot_keys_are_salted(spark, data_root):
 def test_iterative_results_are_flat_scans(spark, data_root):
     df = algorithms.weakly_connected_components(spark, os.path.join(data_root, "sf0.001"))
     assert _plan(df).count("Join") == 0
+
+
+def test_broadcast_falls_back_beyond_the_limit(spark, monkeypatch):
+    from conftest import edge_df
+    from follownet.operators import paths as P
+    from follownet.operators.edges import as_edges
+
+    edges = as_edges(edge_df(spark, [(i, i + 1) for i in range(50)]))
+    assert "BroadcastHashJoin" in _plan(P.two_hop(edges, "broadcast"))
+    monkeypatch.setattr(P, "BROADCAST_ROW_LIMIT", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(P.two_hop(edges, "broadcast"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [b" not in plan and "SortMergeJoin" in plan
+    assert P.two_hop(edges, "broadcast").count() == 49
