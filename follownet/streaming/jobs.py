@@ -7,7 +7,7 @@
 
 Counting jobs deduplicate with the state store (``dropDuplicates`` on ``event_id``) and aggregate
 in update mode, so every micro-batch emits only the keys it changed. No watermark is set: the
-contract is that events count however late they arrive, so the state keeps every key; the
+rule is that events count however late they arrive, so the state keeps every key; the
 RocksDB state store provider keeps such state on local disk with checkpointed changelogs.
 """
 

@@ -1,4 +1,7 @@
-"""Id parsing, dump line parsing, tokenizing and line classification."""
+"""Id parsing, dump line parsing, tokenizing and line classification.
+
+Every dump line in this file is made up for the tests, malformed ones on purpose.
+"""
 
 import pytest
 from pyspark.sql import functions as F

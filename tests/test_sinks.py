@@ -1,4 +1,7 @@
-"""Text report formats, single-file CSV output, per-file key order and staged files."""
+"""Text report formats, single-file CSV output, per-file key order and staged files.
+
+Keys with carriage returns, blanks and commas are made up for the tests.
+"""
 
 import glob
 import os
