@@ -92,3 +92,8 @@ def test_chain_and_cycle_components(spark):
     assert scc == G.strong_components(ids, simple)
     assert wcc == G.weak_components(ids, simple)
     assert scc[31] == 30 and scc[5] == 5 and wcc[99] == 99
+
+
+def test_source_with_only_a_self_follow_is_at_distance_zero(spark, folder_of):
+    folder = folder_of(edges=([(42, 42), (1, 2)], "user_id long, follower_id long"))
+    assert _as_dict(plans.hop_distance_from_account(spark, folder)) == {42: 0}
