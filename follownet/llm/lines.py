@@ -24,7 +24,8 @@ DOCUMENT = ["doc_id", "text_hash"]
 def line_key(line: Column) -> Column:
     """What makes two lines the same: ASCII white space at the ends and ASCII case do not count."""
     bare = F.btrim(line, F.lit(BLANK))
-    return F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(lowered)  # lower() is much faster
 
 
 def _lines(text: Column) -> Column:
@@ -52,7 +53,7 @@ def dropped_lines(docs: DataFrame, min_documents: int, min_length: int = 1, keep
         docs.select("doc_id", _text_hash(F.col("text")).alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
         .select(*DOCUMENT, "pos", key.alias("key")).where(F.char_length("key") >= max(1, min_length))
         .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), *DOCUMENT, "pos")
-    )
+    ).persist()  # finding the range bounds reads them once more
     order = ["h1", "h2", *DOCUMENT]
     in_document = Window.partitionBy(*order).orderBy("pos")
     occurrences = cut_lineage(
@@ -60,6 +61,7 @@ def dropped_lines(docs: DataFrame, min_documents: int, min_length: int = 1, keep
         .sortWithinPartitions(*order, "pos")
         .withColumn("first", F.row_number().over(in_document) == 1)
     )
+    lines.unpersist()
     frequent = (
         occurrences.where("first").groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*DOCUMENT, "pos")).alias("earliest"))
