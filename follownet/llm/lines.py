@@ -62,7 +62,8 @@ def dropped_lines(docs: DataFrame, min_documents: int, min_length: int = 1, keep
         .withColumn("first", F.row_number().over(in_document) == 1)
     )
     lines.unpersist()
-    frequent = (
+    # Written, so that Spark knows its size: it broadcasts a small table and can split hot lines beside a large one.
+    frequent = cut_lineage(
         occurrences.where("first").groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*DOCUMENT, "pos")).alias("earliest"))
         .where(F.col("n") >= min_documents)
