@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,42 +56,106 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct rows, in order of the first column, then the next ones."""
+    order = np.lexsort(columns[::-1])
+    columns = tuple(column[order] for column in columns)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return tuple(column[new] for column in columns)
+
+
 def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``(anchor, text_hash, place, first, last)`` of all anchors that occur at two places."""
-
-    @F.arrow_udf("array<struct<anchor: long, place: long, first: int, last: int>>")
-    def of(texts: pa.Array) -> pa.Array:
-        found = [anchors(np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8), length) for text in texts]
-        hashes, place, first, last = (np.concatenate(column) if column else np.zeros(0, np.int64) for column in list(zip(*found)) or [()] * 4)
-        fields = [pa.array(hashes), pa.array(place), pa.array((place - first).astype(np.int32)), pa.array((last - place).astype(np.int32))]
-        ends = np.cumsum([0, *(len(f[0]) for f in found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["anchor", "place", "first", "last"]))
-
-    listed = docs.select("text_hash", F.explode(of(F.col("text").cast("binary"))).alias("a")).select(
-        "a.anchor", "text_hash", (F.shiftleft("a.place", 14) + F.shiftleft("a.first", 7) + F.col("a.last") + 68).alias("at")
-    )
+    """``(anchor, text_hash, at)`` of all anchors that occur at two places of different texts or of one.
+
+    An anchor that repeats within a batch of documents is settled there. One of its places still
+    meets those of other batches; the rest are dealt out by text, so a frequent anchor fills no task.
+    """
+
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (*anchors(np.frombuffer(text.as_buffer(), np.uint8), length), number)
+                for number, text in zip(batch.column("text_hash").to_pylist(), batch.column("text")) if len(text.as_buffer()) >= length
+            ]
+            if rows:
+                anchor, place, first, last = (np.concatenate(column) for column in list(zip(*rows))[:4])
+                text = np.repeat(np.array([row[4] for row in rows], np.int64), [len(row[0]) for row in rows])
+                anchor, text, at = _distinct(anchor, text, place << 14 | (place - first) << 7 | (last - place + length - ANCHOR))
+                again = np.concatenate([[False], anchor[1:] == anchor[:-1]])
+                known = again | np.concatenate([again[1:], [False]])
+                yield pa.record_batch({"key": np.where(again, text, anchor), "anchor": anchor, "text_hash": text, "at": at, "known": known})
 
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := [batch for batch in batches if batch.num_rows]):
-            return
-        table = pa.Table.from_batches(held)
-        anchor, text, at = (table[c].to_numpy() for c in ("anchor", "text_hash", "at"))
-        order = np.lexsort((at, text, anchor))
-        anchor, text, at = anchor[order], text[order], at[order]
-        new = np.ones(len(anchor), bool)  # equal texts count once
-        new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (at[1:] != at[:-1])
-        anchor, text, at = anchor[new], text[new], at[new]
-        same = anchor[1:] == anchor[:-1]
-        many = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        yield pa.record_batch({"anchor": pa.array(anchor[many]), "text_hash": pa.array(text[many]), "at": pa.array(at[many])})
-
-    return listed.repartition(shuffle_partitions(docs.sparkSession), "anchor").mapInArrow(repeated, "anchor long, text_hash long, at long")
+        if held := [batch for batch in batches if batch.num_rows]:
+            table = pa.Table.from_batches(held)
+            anchor, text, at, known = _distinct(*(table[c].to_numpy() for c in ("anchor", "text_hash", "at", "known")))
+            same = anchor[1:] == anchor[:-1]
+            same &= (text[1:] != text[:-1]) | (at[1:] != at[:-1])
+            many = known | np.concatenate([same, [False]]) | np.concatenate([[False], same])
+            yield pa.record_batch({"anchor": anchor[many], "text_hash": text[many], "at": at[many]})
+
+    return (
+        docs.select("text_hash", F.col("text").cast("binary").alias("text"))
+        .mapInArrow(found, "key long, anchor long, text_hash long, at long, known boolean")
+        .repartition(shuffle_partitions(docs.sparkSession), "key")
+        .mapInArrow(repeated, "anchor long, text_hash long, at long")
+    )
+
+
+def _surroundings(length: int):
+    """The bytes around each repeated anchor, or only the stretch if this batch has the same bytes earlier.
+
+    Such a stretch needs no further comparison. It is dealt out by text and has null for ``around``
+    and its length for ``shift``.
+    """
+
+    def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, texts = batch.column("doc").to_numpy(), batch.column("text_hash").to_numpy()
+            seen, rows, before = set(), [], None
+            for i in np.lexsort((texts, docs)).tolist():
+                doc, number = int(docs[i]), int(texts[i])
+                if (doc, number) == before:  # a repeated row is the same document
+                    continue
+                before = doc, number
+                data, listed = batch.column("text")[i].as_py(), batch.column("anchors")[i].values
+                at, anchor = _distinct(listed.field("at").to_numpy(), listed.field("anchor").to_numpy())
+                place = at >> 14
+                begin, end, known = place - (at >> 7 & 127), place + (at & 127) + ANCHOR, None
+                for name, a, b, shift in zip(anchor.tolist(), begin.tolist(), end.tolist(), (place - begin).tolist()):
+                    key = name, shift, data[a:b]
+                    if key not in seen:
+                        seen.add(key)
+                        rows.append((name, name, doc, number, a, shift, key[2]))
+                    elif known and a <= known[1]:
+                        known[1] = b
+                    else:
+                        if known:
+                            rows.append((number, number, doc, number, known[0], known[1] - known[0], None))
+                        known = [a, b]
+                if known:
+                    rows.append((number, number, doc, number, known[0], known[1] - known[0], None))
+            if rows:
+                kinds = [pa.int64()] * 6 + [pa.binary()]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["key", "anchor", "doc", "text_hash", "start", "shift", "around"])
+
+    return cut_out
 
 
 def _repeated_stretches(length: int):
-    """Marks, in rows sorted by anchor, the windows that an earlier row holds too."""
+    """Marks, in rows sorted by their key, the windows that an earlier row holds too."""
+
+    def mark(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        settled = rows.filter(pc.is_null(rows["around"]))
+        yield pa.record_batch({
+            "text_hash": settled["text_hash"].to_numpy(), "begin": settled["start"].to_numpy(), "end": pc.add(settled["start"], settled["shift"]).to_numpy()
+        })
+        rows = rows.filter(pc.is_valid(rows["around"]))
+        if rows.num_rows:
+            yield compared(rows)
 
-    def mark(rows: pa.Table) -> pa.RecordBatch:
+    def compared(rows: pa.Table) -> pa.RecordBatch:
         doc, text, start, anchor, shift = (rows[c].to_numpy() for c in ("doc", "text_hash", "start", "anchor", "shift"))
         order = np.lexsort((start, text, doc))
         new = np.ones(len(order), bool)
@@ -120,14 +185,14 @@ def _repeated_stretches(length: int):
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for group in runs(batches, "anchor"):
+        for group in runs(batches, "key"):
             held.append(group)
             count += group.num_rows
             if count >= CHUNK_ROWS:
-                yield mark(pa.concat_tables(held))
+                yield from mark(pa.concat_tables(held))
                 held, count = [], 0
         if held:
-            yield mark(pa.concat_tables(held))
+            yield from mark(pa.concat_tables(held))
 
     return stretches
 
@@ -149,25 +214,11 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     firsts = cut_lineage(keyed.groupBy("text_hash").agg(F.min("doc").alias("doc")))
     wanted = cut_lineage(_repeated_anchors(keyed, length)).groupBy("text_hash").agg(F.collect_list(F.struct("anchor", "at")).alias("anchors")).join(firsts, "text_hash")
 
-    @F.arrow_udf("array<struct<anchor: long, start: long, shift: long, around: binary>>")
-    def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("shift", pa.int64()), ("around", pa.binary())]))
-        for texts, lists in batches:
-            found = []
-            for text, some in zip(texts, lists):
-                data, rows = text.as_py(), []
-                at = some.values.field("at").to_numpy()
-                place = at >> 14
-                first, last = place - (at >> 7 & 127), place + (at & 127) - 68
-                for anchor, p, a, b in zip(some.values.field("anchor").to_pylist(), place.tolist(), first.tolist(), last.tolist()):
-                    rows.append({"anchor": anchor, "start": a, "shift": p - a, "around": data[a : b + length]})
-                found.append(rows)
-            yield pa.array(found, kind)
-
     around = (
-        keyed.select("doc", "text_hash", "text").join(wanted, ["text_hash", "doc"])
-        .select("doc", "text_hash", F.explode(cut_out(F.col("text").cast("binary"), "anchors")).alias("a")).select("doc", "text_hash", "a.*")
-        .repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor")
+        keyed.select("doc", "text_hash", F.col("text").cast("binary").alias("text")).join(wanted, ["text_hash", "doc"])
+        .select("doc", "text_hash", "text", "anchors")
+        .mapInArrow(_surroundings(length), "key long, anchor long, doc long, text_hash long, start long, shift long, around binary")
+        .repartition(shuffle_partitions(spark), "key").sortWithinPartitions("key")
     )
     stretches = around.mapInArrow(_repeated_stretches(length), "text_hash long, begin long, end long")
     found = cut_lineage(
