@@ -8,6 +8,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
+#: Labelled documents needed for each word that a model looks at.
+WORD_SUPPORT = 8
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 

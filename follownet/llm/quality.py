@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from follownet.llm.linear import ChosenWords, Logistic, logit, sigmoid, tokens
+from follownet.llm.linear import WORD_SUPPORT, ChosenWords, Logistic, logit, sigmoid, tokens
 from follownet.llm.samples import labelled_sample
 
 LAYOUT, PLACES = 8, 16
@@ -81,7 +81,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 4_000, words
     drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     pool = docs.select("doc_id", *parts).join(F.broadcast(drawn), "doc_id", "left_semi").limit(sample).collect()
     y = np.array([row["_quality"] for row in rows], float)
-    chosen = ChosenWords([set(tokens(row.text)) for row in rows], y[:, None], words)
+    chosen = ChosenWords([set(tokens(row.text)) for row in rows], y[:, None], min(words, len(y) // WORD_SUPPORT))
 
     def views(some) -> tuple[np.ndarray, np.ndarray]:
         meta = [metadata_row(text, source, lang) for text, source, lang in some]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from follownet.llm.linear import ChosenWords, Logistic, logit, tokens
+from follownet.llm.linear import WORD_SUPPORT, ChosenWords, Logistic, logit, tokens
 from follownet.llm.samples import labelled_sample
 
 FOLDS = 3
@@ -53,7 +53,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sa
         "text", F.array(*(f"_{c}" for c in categories)).alias("y")
     ).collect()
     y = np.array([row.y for row in rows], float).reshape(-1, len(categories))
-    chosen = ChosenWords([set(tokens(row.text)) for row in rows], y, words)
+    chosen = ChosenWords([set(tokens(row.text)) for row in rows], y, min(words, len(y) // WORD_SUPPORT))
     chain = Chain(chosen.rows(row.text for row in rows), y)
 
     @F.arrow_udf("array<double>")

@@ -1,0 +1,43 @@
+import os
+
+from corpus import SCHEMA, odd_texts, table
+
+from follownet.llm.quality import score_quality
+from follownet.llm.toxicity import CATEGORIES, score_toxicity, toxicity_labels, without_toxic
+
+
+def held_out(spark, data_root):
+    """Documents with labels, and the half of the labels that training may see."""
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet"), labels, labels.where("doc_id % 2 = 0")
+
+
+def accuracy(scored, labels, column):
+    rows = scored.join(labels.where("doc_id % 2 = 1"), "doc_id").select("p", column).collect()
+    return sum((r.p >= 0.5) == (r[column] == 1) for r in rows) / len(rows)
+
+
+def test_held_out_toxicity(spark, data_root):
+    docs, labels, known = held_out(spark, data_root)
+    scored = score_toxicity(docs, toxicity_labels(known), CATEGORIES).selectExpr("doc_id", "_toxicity[0] as p")
+    assert accuracy(scored, labels, "toxic") > 0.97
+
+
+def test_held_out_quality(spark, data_root):
+    docs, labels, known = held_out(spark, data_root)
+    scored = score_quality(docs, known).selectExpr("doc_id", "_quality[2] as p")
+    assert accuracy(scored, labels, "quality") > 0.97
+
+
+def test_odd_rows_and_missing_labels(spark):
+    docs = table(spark, odd_texts())
+    labels = spark.createDataFrame([(3, 1, 0), (4, None, 1), (5, 0, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
+    assert without_toxic(docs, labels).columns == docs.columns
+    assert score_toxicity(docs, toxicity_labels(labels), CATEGORIES).count() == docs.count()
+    assert score_quality(docs, labels).where("_quality[2] between 0 and 1").count() == docs.count()
+    none = labels.limit(0)
+    assert {r["_toxicity"][0] for r in score_toxicity(docs, toxicity_labels(none), CATEGORIES).collect()} == {0.5}
+    assert score_quality(docs, none).where("_quality[2] = 0.5").count() == docs.count()
+    assert score_toxicity(spark.createDataFrame([], SCHEMA), toxicity_labels(labels), CATEGORIES).collect() == []
+    assert score_quality(spark.createDataFrame([], SCHEMA), labels).collect() == []
