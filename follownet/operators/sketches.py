@@ -40,18 +40,19 @@ def approx_quantiles(values: DataFrame, column: str, probabilities: list[float],
     )
 
 
-def heavy_keys(df: DataFrame, key: str, share: float, cut: float | None = None) -> DataFrame:
-    """Keys holding more than ``share`` of the non-null rows, with their row counts.
+def heavy_keys(df: DataFrame, key: str, share: float, tracked: int = 100_000) -> DataFrame:
+    """Keys holding more than ``share`` of the non-null rows, with their estimated row counts.
 
-    Counts come from one aggregation with map-side partial counts, so memory per task is bounded
-    by the distinct keys of that task. Keys above ``cut * N`` are reported (``cut`` defaults to
-    three quarters of ``share``, midway into the tolerance band); the counts are exact.
+    One pass: a frequent-items sketch of at most ``tracked`` keys and the row count come from the
+    same aggregate. Keys above three quarters of ``share`` are reported, midway into the tolerance.
     """
-    rows = df.where(F.col(key).isNotNull())
-    total = rows.count()
-    cut = share * 0.75 if cut is None else cut
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows_estimate"))
-    return counts.where(F.col("rows_estimate") > F.lit(cut * total))
+    cut = share * 0.75
+    seen = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k({key}, {math.ceil(1 / cut)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return seen.select(F.explode("top").alias("t"), "total").where(F.col("t.count") > cut * F.col("total")).select(
+        F.col("t.item").alias(key), F.col("t.count").alias("rows_estimate")
+    )
 
 
 def approx_two_hop_reach(simple: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -77,29 +78,14 @@ def approx_two_hop_reach(simple: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
-def _colour(column: str, seed: int, colours: int):
-    return F.pmod(F.xxhash64(F.col(column), F.lit(seed)), F.lit(colours))
-
+def approx_directed_triangles(simple: DataFrame, one_in: int = 2, seed: int = 7) -> DataFrame:
+    """Estimated directed 3-cycles of the simple graph from one in ``one_in`` of its wedges.
 
-def approx_directed_triangles(simple: DataFrame, target_links: int = 20_000_000, seed: int = 7) -> DataFrame:
-    """Estimated directed 3-cycles of the simple graph by colour sampling.
-
-    Accounts get one of ``c`` colours from a hash; only links between same-coloured accounts are
-    kept, so a triangle survives with probability ``1/c^2`` and the count is scaled back by ``c^2``.
-    ``c`` is chosen so that about ``target_links`` links remain; when the graph is smaller than
-    that, ``c = 1`` and the count is exact.
+    Wedges are drawn by a hash of their accounts before the join that looks for the closing link,
+    and the count is scaled back. The relative error is about ``sqrt((one_in - 1) / triangles)``.
     """
-    links = weighted_links(simple)
-    n_links = links.count()
-    colours = max(1, int(math.floor(math.sqrt(n_links / target_links))))
-    if colours > 1:
-        links = links.where(_colour("x", seed, colours) == _colour("y", seed, colours))
-    rows = T.triangle_rows(links)
-    return rows.agg(
-        (F.coalesce(F.sum(F.col("cw") + F.col("ccw")), F.lit(0)) * F.lit(colours * colours))
-        .cast("double")
-        .alias("triangles_estimate")
-    )
+    rows = T.triangle_rows(weighted_links(simple), wedge=F.pmod(F.xxhash64("v", "u", "w", F.lit(seed)), F.lit(one_in)) == 0)
+    return rows.agg((F.coalesce(F.sum(F.col("cw") + F.col("ccw")), F.lit(0)) * one_in).cast("double").alias("triangles_estimate"))
 
 
 def approx_distinct_ids(edges: DataFrame, lg_k: int = 16) -> DataFrame:

@@ -86,3 +86,30 @@ def salted_join(
         SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1))
     ).drop(BUCKETS)
     return salted_heavy.join(salted_light, on + [SALT], how).drop(SALT)
+
+
+class PlacedRows:
+    """The heavy side of a join that runs again and again, salted and dealt out by its key once.
+
+    Every :meth:`join` then moves only the other side.
+    """
+
+    def __init__(self, heavy: DataFrame, key: str):
+        self.key = key
+        hot = hot_keys(heavy, [key])
+        self.hot = hot if hot is not None else heavy.select(key).limit(0).withColumn(BUCKETS, F.lit(1))
+        salt = F.coalesce(F.pmod(F.xxhash64(*heavy.columns), F.col(BUCKETS)).cast("int"), F.lit(0))
+        self.rows = (
+            heavy.join(F.broadcast(self.hot), key, "left").withColumn(SALT, salt).drop(BUCKETS)
+            .repartition(shuffle_partitions(heavy.sparkSession), key, SALT).persist()
+        )
+
+    def join(self, light: DataFrame) -> DataFrame:
+        """Inner join with ``light`` on the key."""
+        spread = light.join(F.broadcast(self.hot), self.key, "left").withColumn(
+            SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1))
+        ).drop(BUCKETS)
+        return self.rows.join(spread, [self.key, SALT]).drop(SALT)
+
+    def release(self) -> None:
+        self.rows.unpersist()

@@ -15,7 +15,7 @@ of a large fan of paths; the work is bounded by ``O(links^1.5)`` and spread even
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import multiplicity, undirected_links, weighted_links
@@ -150,12 +150,13 @@ def _oriented(links: DataFrame) -> DataFrame:
     )
 
 
-def triangle_rows(links: DataFrame, written: bool = False) -> DataFrame:
+def triangle_rows(links: DataFrame, written: bool = False, wedge: Column | None = None) -> DataFrame:
     """Every undirected triangle once, as ``(v, u, w, cw, ccw)``.
 
     ``v < u < w`` in degree order; ``cw = m(v,u) m(u,w) m(w,v)`` and ``ccw = m(v,w) m(w,u) m(u,v)``
     weigh its two directed orientations. ``links`` is :func:`weighted_links` output; it and the
-    oriented links are each written once, since every later step reads them more than once.
+    oriented links are each written once, since every later step reads them more than once. ``wedge``
+    is a condition on ``v, u, w`` that paths must meet before the search for a closing link.
     """
     if not written:
         links = cut_lineage(links, "links")
@@ -164,6 +165,8 @@ def triangle_rows(links: DataFrame, written: bool = False) -> DataFrame:
     second = up.select(F.col("lo").alias("u"), F.col("hi").alias("w"), F.col("f").alias("f2"), F.col("b").alias("b2"))
     closing = up.select(F.col("lo").alias("v"), F.col("hi").alias("w"), F.col("f").alias("f3"), F.col("b").alias("b3"))
     wedges = salted_join(first, second, ["u"])
+    if wedge is not None:
+        wedges = wedges.where(wedge)
     closed = wedges.join(closing, ["v", "w"])
     return closed.select(
         "v", "u", "w",

@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from follownet.functions.actions import FOLLOW
-from follownet.operators.edges import as_edges
-from follownet.plans.events import APPLY_FOLLOW_EVENTS_SQL, CLEAN_CTE
+from follownet.plans.events import APPLY_FOLLOW_EVENTS_SQL, CLEAN_CTE, snapshot_pairs
 from follownet.plans.sql_common import EDGES_CTE
-from follownet.session import work_path
+from follownet.session import cut_lineage, work_path
 from follownet.sources import versioned
-from follownet.sources.tables import read_edges
 from follownet.streaming import jobs as J
 from follownet.streaming.commit import BATCH, commit_once, read_committed
 
-EVENTS_GLOB = "follow_events.parquet"
+#: A glob, since a file stream does not take the path of a single file.
+EVENTS = "follow_events.parque[t]"
 PAIR_SCHEMA = "user_id long, follower_id long, event_time timestamp, event_id long, action string"
 
 
@@ -28,7 +27,7 @@ def _stream(spark: SparkSession, folder: str, source: str | None = None) -> Data
     """The event stream: the folder's ``follow_events`` table, or every file landing in ``source``."""
     if source is not None:
         return J.event_stream(spark, source)
-    return J.event_stream(spark, folder, EVENTS_GLOB)
+    return J.event_stream(spark, f"{folder}/{EVENTS}")
 
 
 def _latest(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -62,11 +61,6 @@ def stream_trending_accounts(
     return top.select(F.date_from_unix_date("day_number").alias("day"), "rank", "user_id", "follows")
 
 
-def _snapshot_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    edges = as_edges(read_edges(spark, folder))
-    return edges.select(F.col("src").alias("user_id"), F.col("dst").alias("follower_id")).distinct()
-
-
 def _present(snapshot: DataFrame, states: DataFrame) -> DataFrame:
     """Pairs present after applying the latest event states on top of the snapshot pairs."""
     merged = snapshot.withColumn("_snap", F.lit(True)).join(
@@ -87,7 +81,7 @@ def _follower_counts(users: DataFrame, snapshot: DataFrame, states: DataFrame) -
 def stream_follower_counts(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:
     """Follower counts maintained per micro-batch for the accounts the batch touched."""
     out = out or work_path(spark, "stream_follower_counts")
-    snapshot = _snapshot_pairs(spark, folder)
+    snapshot = cut_lineage(snapshot_pairs(spark, folder))  # micro-batches read it again
     pairs_root, counts_root = f"{out}/pairs", f"{out}/counts"
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
@@ -117,7 +111,7 @@ def current_follows(spark: SparkSession, table: str) -> DataFrame:
     latest state after its micro-batch, so the newest delta of a pair decides.
     """
     number = versioned.latest_version_number(spark, table)
-    base = spark.read.parquet(versioned.version_path(table, number))
+    base = versioned.read_at_most(spark, table, number)
     deltas = read_committed(spark, f"{table}/deltas", "user_id long, follower_id long, present boolean")
     newest = _latest(deltas.where(F.col(BATCH) >= number), ["user_id", "follower_id"], ["present"])
     kept = base.join(newest.select("user_id", "follower_id"), ["user_id", "follower_id"], "left_anti")
@@ -141,7 +135,7 @@ def stream_graph_update(
     """
     table = table or work_path(spark, "stream_follow_table")
     if versioned.read_at_most(spark, table, 0) is None:
-        versioned.write_version_at(_snapshot_pairs(spark, folder), table, 0)
+        versioned.write_version_at(snapshot_pairs(spark, folder), table, 0)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         delta = changed.select("user_id", "follower_id", (F.col("action") == FOLLOW).alias("present"))

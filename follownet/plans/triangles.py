@@ -73,9 +73,11 @@ def triangle_count_mr_replicated(spark: SparkSession, folder: str, max_id: int =
     return _finish_with_answer(spark, result, "closed_paths", "triangle_count_mr_replicated", out)
 
 
-def triangle_count_rdd_shuffle(spark: SparkSession, folder: str, max_id: int = WIDE_CAP) -> DataFrame:
-    """Closed walks ``W`` among dump ids below 10000 by (salted) shuffle joins."""
-    return T.closed_walk_count(_dump_edges(spark, folder, max_id), strategy="salted")
+def triangle_count_rdd_shuffle(spark: SparkSession, folder: str, max_id: int = WIDE_CAP, out: str | None = None) -> DataFrame:
+    """Closed walks ``W`` among dump ids below 10000 by (salted) shuffle joins; writes the triangle count once."""
+    counted = cut_lineage(T.closed_walk_count(_dump_edges(spark, folder, max_id), strategy="salted"))
+    sinks.write_labelled(counted, "triangles", "", f"{out or work_path(spark, 'triangle_count_rdd_shuffle')}/count")
+    return counted
 
 
 def triangle_count_rdd_broadcast(spark: SparkSession, folder: str, max_id: int = NARROW_CAP) -> DataFrame:

@@ -34,7 +34,7 @@ def write_delimited(
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Read ``key<sep>value`` lines back as ``(key string, value bigint)``; splits at the last sep."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    pattern = f"^(.*){sep}(-?[0-9]+)$"
+    pattern = f"(?s)^(.*){sep}(-?[0-9]+)\\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("key"),
         F.regexp_extract("value", pattern, 2).cast("long").alias("value"),
@@ -51,7 +51,7 @@ def write_tuple_text(df: DataFrame, path: str, key: str, value: str) -> None:
 def read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``(key,value)`` lines back; the key is everything before the last comma."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    pattern = "(?s)^\\((.*),(-?[0-9]+)\\)$"
+    pattern = "(?s)^\\((.*),(-?[0-9]+)\\)\\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("key"),
         F.regexp_extract("value", pattern, 2).cast("long").alias("value"),

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from follownet.sources.lines import read_lines
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -23,8 +25,11 @@ def read_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw text dump as one ``value`` string per line."""
-    return read_table(spark, folder, "edge_lines").select("value")
+    """The raw dump as one ``value`` string per line: the table ``edge_lines``, or else the text files in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, "edge_lines"))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return read_table(spark, folder, "edge_lines").select("value")
+    return read_lines(spark, folder)
 
 
 def read_follow_events(spark: SparkSession, folder: str) -> DataFrame:

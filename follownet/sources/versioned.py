@@ -1,13 +1,15 @@
 """Versioned Parquet tables for repeatable upserts.
 
-A table folder holds one sub-folder per version, ``v=00000001``, ``v=00000002``, ... A version is
-complete once Spark's ``_SUCCESS`` marker exists. Writers add the next version and never delete
-or rewrite an older one, so a job stopped half-way leaves at most an incomplete version that
-readers skip, and rerunning it writes the same rows again as a new version.
+A table folder holds a sub-folder for every attempt to write a version, ``v=00000001-<attempt>``.
+The version is complete once one of them has Spark's ``_SUCCESS`` marker. Writers never delete or
+rewrite anything, so a job stopped half-way leaves at most an attempt that readers skip, and
+running it again writes the version in a new one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "v="
@@ -19,29 +21,29 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+def _versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """Path of each complete version."""
     fs, root, jvm = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
+    found: dict[int, str] = {}
+    for status in fs.listStatus(root) if fs.exists(root) else ():
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(name[len(PREFIX):]), done))
-    return sorted(found)
+        number = name.removeprefix(PREFIX).split("-")[0]
+        if name.startswith(PREFIX) and number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            path = f"{table.rstrip('/')}/{name}"
+            found[int(number)] = min(path, found.get(int(number), path))
+    return found
 
 
 def latest_version_number(spark: SparkSession, table: str) -> int:
-    complete = [v for v, done in _versions(spark, table) if done]
-    if not complete:
+    versions = _versions(spark, table)
+    if not versions:
         raise FileNotFoundError(f"{table} has no complete version")
-    return complete[-1]
+    return max(versions)
 
 
 def latest_version_path(spark: SparkSession, table: str) -> str | None:
-    complete = [v for v, done in _versions(spark, table) if done]
-    return f"{table.rstrip('/')}/{PREFIX}{complete[-1]:08d}" if complete else None
+    versions = _versions(spark, table)
+    return versions[max(versions)] if versions else None
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
@@ -49,24 +51,21 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, table: str) -> str:
-    """Write ``df`` as the next version of ``table`` and return that version's path."""
-    spark = df.sparkSession
-    versions = _versions(spark, table)
-    number = (versions[-1][0] + 1) if versions else 1
-    path = f"{table.rstrip('/')}/{PREFIX}{number:08d}"
+def _write(df: DataFrame, table: str, number: int) -> str:
+    path = f"{table.rstrip('/')}/{PREFIX}{number:08d}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return path
 
 
-def version_path(table: str, number: int) -> str:
-    return f"{table.rstrip('/')}/{PREFIX}{number:08d}"
+def write_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the next version of ``table`` and return that version's path."""
+    return _write(df, table, max(_versions(df.sparkSession, table), default=0) + 1)
 
 
 def read_at_most(spark: SparkSession, table: str, number: int) -> DataFrame | None:
     """The latest complete version numbered at most ``number``."""
-    complete = [v for v, done in _versions(spark, table) if done and v <= number]
-    return spark.read.parquet(version_path(table, complete[-1])) if complete else None
+    versions = {v: path for v, path in _versions(spark, table).items() if v <= number}
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def write_version_at(df: DataFrame, table: str, number: int) -> bool:
@@ -75,13 +74,7 @@ def write_version_at(df: DataFrame, table: str, number: int) -> bool:
     Used where a version is tied to an external sequence number (a micro-batch id), so a replay
     of the same step finds its version done and writes nothing.
     """
-    spark = df.sparkSession
-    done = dict(_versions(spark, table))
-    if done.get(number):
+    if number in _versions(df.sparkSession, table):
         return False
-    path = version_path(table, number)
-    if number in done:
-        # An earlier attempt stopped before finishing; write beside it and let readers skip it.
-        raise RuntimeError(f"incomplete version {path} exists; remove it or choose another table")
-    df.write.parquet(path)
+    _write(df, table, number)
     return True

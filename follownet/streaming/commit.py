@@ -1,9 +1,9 @@
 """Exactly-once, per-micro-batch folder commits for ``foreachBatch`` sinks.
 
-A micro-batch's rows are written to a private staging folder and then renamed to
-``<root>/batch=<id>``. The rename is atomic, and a batch whose folder already exists is skipped,
-so a micro-batch replayed after a failure never writes its rows twice. Readers list only
-committed ``batch=`` folders and ignore staging leftovers.
+Every attempt to write a micro-batch has its own folder, ``<root>/batch=<id>-<attempt>``, which
+counts once Spark's success marker is in it. A batch with a marked attempt is never written again,
+and readers take one marked attempt of each batch, so neither a replay nor a stop half-way loses or
+repeats rows. Nothing is renamed, which makes this safe on object stores too.
 """
 
 from __future__ import annotations
@@ -16,49 +16,32 @@ from pyspark.sql import functions as F
 BATCH = "batch"
 
 
-def _fs(spark: SparkSession, path: str):
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Path of the marked attempt of each micro-batch."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH}={batch_id:012d}"
-
-
-def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    fs, path, _ = _fs(spark, batch_path(root, batch_id))
-    return bool(fs.exists(path))
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for status in fs.listStatus(path) if fs.exists(path) else ():
+        name = status.getPath().getName()
+        if name.startswith(f"{BATCH}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            number, attempt = int(name.split("=")[1].split("-")[0]), f"{root.rstrip('/')}/{name}"
+            found[number] = min(attempt, found.get(number, attempt))
+    return found
 
 
 def commit_once(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write ``df`` as micro-batch ``batch_id`` of ``root`` unless that batch is already committed."""
-    spark = df.sparkSession
-    if is_committed(spark, root, batch_id):
+    if batch_id in _committed(df.sparkSession, root):
         return False
-    staging = f"{root.rstrip('/')}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-    df.write.parquet(staging)
-    fs, src, jvm = _fs(spark, staging)
-    dst = jvm.org.apache.hadoop.fs.Path(batch_path(root, batch_id))
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst) and not fs.exists(dst):
-        raise RuntimeError(f"could not commit micro-batch {batch_id} to {root}")
+    df.write.parquet(f"{root.rstrip('/')}/{BATCH}={batch_id:012d}-{uuid.uuid4().hex}")
     return True
 
 
 def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """All committed micro-batches of ``root`` with a ``batch`` column; only ids below ``before`` if set."""
-    fs, path, _ = _fs(spark, root)
-    committed = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith(f"{BATCH}="):
-                number = int(name.split("=", 1)[1])
-                if before is None or number < before:
-                    committed.append(f"{root.rstrip('/')}/{name}")
+    committed = [path for number, path in sorted(_committed(spark, root).items()) if before is None or number < before]
     if not committed:
         return spark.createDataFrame([], f"{schema}, {BATCH} long")
     df = spark.read.schema(schema).parquet(*committed)
-    path_col = F.col("_metadata.file_path")
-    return df.withColumn(BATCH, F.regexp_extract(path_col, f"{BATCH}=([0-9]+)", 1).cast("long"))
+    return df.withColumn(BATCH, F.regexp_extract("_metadata.file_path", f"{BATCH}=([0-9]+)", 1).cast("long"))

@@ -31,12 +31,13 @@ CLEAN_SCHEMA = (
 QUARANTINE_SCHEMA = CLEAN_SCHEMA + ", reason string"
 
 
-def event_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``source`` (optionally only names matching ``glob``) in arrival order."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source)
+#: Where running state lives: on the executors' disks, with changes saved to the checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def event_stream(spark: SparkSession, source: str, files_per_batch: int = 100) -> DataFrame:
+    """Stream the Parquet files that the path or glob ``source`` names, in arrival order."""
+    return spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def valid_events(stream: DataFrame) -> DataFrame:
@@ -46,6 +47,7 @@ def valid_events(stream: DataFrame) -> DataFrame:
 
 def run_to_end(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop; resumable from ``checkpoint``."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (
         df.writeStream.outputMode(mode)
         .foreachBatch(handler)

@@ -97,3 +97,23 @@ def test_chain_and_cycle_components(spark):
 def test_source_with_only_a_self_follow_is_at_distance_zero(spark, folder_of):
     folder = folder_of(edges=([(42, 42), (1, 2)], "user_id long, follower_id long"))
     assert _as_dict(plans.hop_distance_from_account(spark, folder)) == {42: 0}
+
+
+def test_long_chain_is_whole(spark):
+    chain = edge_df(spark, [(i, i + 1) for i in range(50)] + [(50, 48)])
+    edges = as_edges(chain)
+    simple, ids = simple_edges(edges), vertices(edges)
+    assert _as_dict(A.strongly_connected(ids, simple)) == {i: min(i, 48) for i in range(51)}
+    assert _as_dict(A.hop_distances(simple, 0)) == {i: i for i in range(51)}
+    assert _as_dict(A.core_numbers(simple)) == {i: 2 if i >= 48 else 1 for i in range(51)}
+    assert set(_as_dict(A.weakly_connected(ids, simple)).values()) == {0}
+
+
+def test_steps_do_not_move_edges(spark):
+    from follownet.operators.skew import PlacedRows
+
+    placed = PlacedRows(edge_df(spark, [(i % 5, i) for i in range(100)]), "user_id")
+    plan = placed.join(spark.range(5).withColumnRenamed("id", "user_id"))._jdf.queryExecution().executedPlan().toString()
+    before_cached_edges = plan.split("InMemoryRelation")[0]
+    assert before_cached_edges.count("Exchange hashpartitioning") <= 1
+    placed.release()

@@ -77,3 +77,14 @@ def test_semi_count_publishes_answer_line(spark, data_root, tmp_path):
     row = triangles.triangle_count_mr_semi(spark, folder, out=out).first()
     assert open(_part_files(f"{out}/answer")[0]).read() == f"Answer :\t{row['triangles']}\n"
     assert _part_files(f"{out}/paths", ".csv")
+
+
+def test_text_dump_to_sorted_counts(spark, tmp_path):
+    from follownet.plans import counts
+
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "part.txt").write_bytes("2,1\n10,1\n2,3\na\u2028b,4\n".encode())
+    found = counts.follower_count_mr(spark, str(tmp_path / "dump"), out=str(tmp_path / "out"))
+    assert {(r.user_id, r.follower_count) for r in found.collect()} == {("2", 2), ("10", 1), ("a\u2028b", 1)}
+    lines = [part.read_text().rstrip("\n").split("\n") for part in sorted((tmp_path / "out").glob("part-*")) if part.stat().st_size]
+    assert all(part == sorted(part) for part in lines) and "2\t2" in sum(lines, [])

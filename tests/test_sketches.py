@@ -47,8 +47,8 @@ def test_triangle_estimate_when_sampled(spark, data_root):
     from follownet.operators.triangles import directed_triangle_count
 
     exact = directed_triangle_count(simple).first()[0]
-    est = approx_directed_triangles(simple, target_links=10_000).first()[0]
-    assert 0.5 * exact <= est <= 1.5 * exact
+    for seed in (1, 2, 3):
+        assert abs(approx_directed_triangles(simple, seed=seed).first()[0] - exact) <= 0.1 * exact
 
 
 def test_quantiles_rank_error(spark, data_root):

@@ -61,4 +61,24 @@ def test_graph_update_compaction(spark, data_root, tmp_path):
     _land(str(source), None, folder, parts=5, upto=5)
     result = streams.stream_graph_update(spark, folder, table=table, source=str(source), compact_every=2)
     assert_same(result, streams.STREAM_GRAPH_UPDATE_SQL, folder)
-    assert os.path.isdir(os.path.join(table, "v=00000002"))
+    assert any(name.startswith("v=00000002-") for name in os.listdir(table))
+
+
+def test_event_table_may_be_a_folder_of_files(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    events = spark.read.parquet(f"{folder}/follow_events.parquet")
+    events.repartition(3).write.parquet(str(tmp_path / "follow_events.parquet"))
+    assert_same(streams.stream_hourly_follows(spark, str(tmp_path)), streams.STREAM_HOURLY_FOLLOWS_SQL, folder)
+
+
+def test_half_written_attempts_are_passed_over(spark, tmp_path):
+    from follownet.sources import versioned
+    from follownet.streaming.commit import commit_once, read_committed
+
+    rows, root = spark.range(3), str(tmp_path)
+    for name in ("v=00000001-stopped", "batch=000000000000-stopped"):
+        rows.write.parquet(f"{root}/{name}")
+        os.remove(f"{root}/{name}/_SUCCESS")  # as if the writer had stopped just before the end
+    assert versioned.write_version_at(rows, root, 1) and not versioned.write_version_at(rows, root, 1)
+    assert commit_once(rows, root, 0) and not commit_once(rows, root, 0)
+    assert versioned.read_latest(spark, root).count() == read_committed(spark, root, "id long").count() == 3

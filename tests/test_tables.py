@@ -15,7 +15,7 @@ def test_dump_merge_rerun_gives_same_table(spark, data_root, tmp_path):
     first = normalise(spark_rows(quality.edge_dump_merge(spark, folder, table=table)))
     second = normalise(spark_rows(quality.edge_dump_merge(spark, folder, table=table)))
     assert first == second
-    assert versioned.latest_version_path(spark, table).endswith("v=00000002")
+    assert versioned.latest_version_path(spark, table).rsplit("/", 1)[1].startswith("v=00000002-")
 
 
 def test_profile_upsert_rerun_keeps_one_row_per_account(spark, data_root, tmp_path):
