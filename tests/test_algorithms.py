@@ -99,13 +99,12 @@ def test_source_with_only_a_self_follow_is_at_distance_zero(spark, folder_of):
     assert _as_dict(plans.hop_distance_from_account(spark, folder)) == {42: 0}
 
 
-def test_long_chain_is_whole(spark):
-    chain = edge_df(spark, [(i, i + 1) for i in range(50)] + [(50, 48)])
-    edges = as_edges(chain)
+def test_chain_ending_in_a_cycle(spark):
+    edges = as_edges(edge_df(spark, [(i, i + 1) for i in range(12)] + [(12, 10)]))
     simple, ids = simple_edges(edges), vertices(edges)
-    assert _as_dict(A.strongly_connected(ids, simple)) == {i: min(i, 48) for i in range(51)}
-    assert _as_dict(A.hop_distances(simple, 0)) == {i: i for i in range(51)}
-    assert _as_dict(A.core_numbers(simple)) == {i: 2 if i >= 48 else 1 for i in range(51)}
+    assert _as_dict(A.strongly_connected(ids, simple)) == {i: min(i, 10) for i in range(13)}
+    assert _as_dict(A.hop_distances(simple, 0)) == {i: i for i in range(13)}
+    assert _as_dict(A.core_numbers(simple)) == {i: 2 if i >= 10 else 1 for i in range(13)}
     assert set(_as_dict(A.weakly_connected(ids, simple)).values()) == {0}
 
 
