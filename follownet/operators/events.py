@@ -8,13 +8,14 @@ so the result never depends on arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from follownet.functions.actions import FOLLOW, UNFOLLOW, clean_action
 
 EVENT_COLUMNS = ["event_id", "user_id", "follower_id", "action", "event_time", "ingest_time"]
 HOUR_MICROS = 3_600_000_000
+WEEK_MICROS = 7 * 24 * HOUR_MICROS
 DAY = "INTERVAL 24 HOURS"
 
 
@@ -122,3 +123,53 @@ def activity_summary(clean: DataFrame, simple: DataFrame) -> DataFrame:
         "user_id", "gained", "lost", (F.col("gained") - F.col("lost")).alias("net"),
         F.coalesce("snapshot_followers", F.lit(0)).cast("long").alias("snapshot_followers"),
     )
+
+
+def follow_periods(pairs: DataFrame, clean: DataFrame) -> DataFrame:
+    """``(user_id, follower_id, valid_from, valid_to)``: when each follow was in force.
+
+    Snapshot pairs were in force before the first event (``valid_from`` null); an open period has no
+    ``valid_to``. Events that change nothing leave no trace. One shuffle on the pair serves all steps.
+    """
+    pair = ["user_id", "follower_id"]
+    moves = clean.groupBy(*pair, "event_time").agg(F.max_by("action", "event_id").alias("action"))
+    start = pairs.select(*pair, F.lit(None).cast("timestamp").alias("event_time"), F.lit(FOLLOW).alias("action"))
+    in_order = Window.partitionBy(*pair).orderBy(F.asc_nulls_first("event_time"))
+    changes = start.unionByName(moves).withColumn("_before", F.lag("action", 1, UNFOLLOW).over(in_order)).where("action <> _before")
+    periods = changes.withColumn("valid_to", F.lead("event_time").over(in_order)).where(F.col("action") == FOLLOW)
+    return periods.select(*pair, F.col("event_time").alias("valid_from"), "valid_to")
+
+
+def follow_back_outcomes(clean: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(event_id, outcome, returned_at)`` for every follow of another account.
+
+    ``already``: the followed account followed back at that time; ``returned``: it did within seven
+    days after; ``unknown``: the events end before those days are over; else ``not_returned``. Both
+    directions of a pair meet in one window, so no event is joined with another.
+    """
+    time = F.unix_micros("event_time")
+    both = clean.where(F.col("user_id") != F.col("follower_id")).select(
+        "event_id", "user_id", "follower_id", "action", "event_time", time.alias("_t"),
+        F.least("user_id", "follower_id").alias("_a"), F.greatest("user_id", "follower_id").alias("_b"),
+    )
+    of_pair = Window.partitionBy("_a", "_b").orderBy("_t")
+    so_far, week = of_pair.rangeBetween(Window.unboundedPreceding, 0), of_pair.rangeBetween(1, WEEK_MICROS)
+
+    def of_other(find) -> Column:
+        """What ``find`` gives on the rows in which the account that this row names as followed is the follower."""
+        return F.when(F.col("user_id") == F.col("_a"), find(F.col("follower_id") == F.col("_a"))).otherwise(
+            find(F.col("follower_id") == F.col("_b")))
+
+    state = of_other(lambda mine: F.max(F.when(mine, F.struct("_t", "event_id", "action"))).over(so_far))
+    back = of_other(lambda mine: F.min(F.when(mine & (F.col("action") == FOLLOW), F.col("event_time"))).over(week))
+    follows = both.withColumns({"_state": state, "_back": back}).where(F.col("action") == FOLLOW)
+    reverse = pairs.select(F.col("user_id").alias("follower_id"), F.col("follower_id").alias("user_id"), F.lit(True).alias("_snap"))
+    last = clean.agg(F.max(time)).first()[0] or 0
+    outcome = (
+        F.when(F.coalesce(F.col("_state.action") == FOLLOW, F.col("_snap"), F.lit(False)), "already")
+        .when(F.col("_back").isNotNull(), "returned")
+        .when(F.col("_t") + WEEK_MICROS > last, "unknown").otherwise("not_returned")
+    )
+    return follows.join(reverse, ["user_id", "follower_id"], "left").select(
+        "event_id", outcome.alias("outcome"), F.when(outcome == "returned", F.col("_back")).alias("returned_at")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from follownet.operators.skew import salted_join
+from follownet.session import cut_lineage
 
 PROFILE_COLUMNS = (
     "account_id", "crawled_at", "screen_name", "display_name", "lang",
@@ -73,12 +74,13 @@ def latest_spam_labels(labels: DataFrame) -> DataFrame:
 def dangling_follows(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct follow pairs naming an account without any profile crawl, with copy counts."""
     known = profiles.select(F.col("account_id")).distinct()
-    pairs = edges.groupBy(F.col("src").alias("user_id"), F.col("dst").alias("follower_id")).agg(
+    # Written, since a salted join reads its heavy side more than once.
+    pairs = cut_lineage(edges.groupBy(F.col("src").alias("user_id"), F.col("dst").alias("follower_id")).agg(
         F.count(F.lit(1)).alias("copies")
-    )
+    ))
     user_known = known.select(F.col("account_id").alias("user_id"), F.lit(True).alias("_u"))
     follower_known = known.select(F.col("account_id").alias("follower_id"), F.lit(True).alias("_f"))
-    flagged = salted_join(pairs, user_known, ["user_id"], "left")
+    flagged = cut_lineage(salted_join(pairs, user_known, ["user_id"], "left"))
     flagged = salted_join(flagged, follower_known, ["follower_id"], "left")
     out = flagged.select(
         "user_id", "follower_id",

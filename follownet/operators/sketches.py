@@ -17,6 +17,8 @@ from follownet.operators.skew import salted_join
 
 # HyperLogLog precision for the per-account sketches: 2^14 buckets, about 0.8% standard error.
 HLL_LG_K = 14
+# Sketches that travel along every follow are smaller: 2^12 buckets, 4 KB, about 1.6% standard error.
+TRAVELLING_LG_K = 12
 
 
 def approx_distinct_followers(edges: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -55,7 +57,7 @@ def heavy_keys(df: DataFrame, key: str, share: float, tracked: int = 100_000) ->
     )
 
 
-def approx_two_hop_reach(simple: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_two_hop_reach(simple: DataFrame, lg_k: int = TRAVELLING_LG_K) -> DataFrame:
     """``(account_id, reach_estimate)`` by merging HLL sketches instead of listing two-hop pairs.
 
     Each account ``c`` gets a sketch of the accounts it follows. The reach of ``a`` is the union of

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import multiplicity, undirected_links, weighted_links
-from follownet.operators.paths import _join, two_hop
+from follownet.operators.paths import _join
 from follownet.operators.skew import salted_join
 from follownet.session import cut_lineage
 
@@ -35,22 +35,37 @@ def _closing(edges: DataFrame) -> DataFrame:
 def closed_walk_rows(edges: DataFrame, strategy: str = "salted") -> DataFrame:
     """One row ``(a, d, p, q)`` per closed walk: path ``a -> b -> d`` closed by edge ``p -> q``.
 
-    ``p = d`` and ``q = a``; each rotation of a triangle is its own row.
+    ``p = d`` and ``q = a``; each rotation of a triangle is its own row. Walks are counted per pair
+    of ends first, and rows are repeated only where an edge closes them.
     """
-    strategy = checked_strategy(edges, strategy)
-    paths = two_hop(edges, strategy, checked=True).select("a", F.col("c").alias("d"))
-    closing = edges.select(F.col("src").alias("d"), F.col("dst").alias("a"))
-    if strategy == "broadcast":
-        joined = paths.join(F.broadcast(closing), ["d", "a"])
-    else:
-        joined = paths.join(closing, ["d", "a"])
-    return joined.select("a", "d", F.col("d").alias("p"), F.col("a").alias("q"))
+    m = _weights(edges)
+    closed = closed_tally(edges, checked_strategy(m, strategy), m)
+    rows = repeated(closed, F.col("n_paths") * F.col("n_closing"))
+    return rows.select("a", F.col("c").alias("d"), F.col("c").alias("p"), F.col("a").alias("q"))
 
 
 def closed_path_rows(edges: DataFrame, strategy: str = "salted") -> DataFrame:
     """Two-hop paths ``(a, b, c)`` for which some edge ``c -> a`` exists (a semi join)."""
-    paths = two_hop(edges, strategy)
-    return paths.join(_closing(edges).distinct(), ["a", "c"], "left_semi").select("a", "b", "c")
+    m = _weights(edges)
+    strategy = checked_strategy(m, strategy)
+    paths = _weighted_paths(m, strategy).join(_closing(m), ["a", "c"], "left_semi")
+    return repeated(paths, F.col("m1") * F.col("m2")).select("a", "b", "c")
+
+
+def repeated(df: DataFrame, times: Column, block: int = 10_000) -> DataFrame:
+    """Every row of ``df`` as often as ``times`` says, in blocks, so that no array grows with the count."""
+    blocks = df.withColumn("_times", times).withColumn("_block", F.explode(F.expr(f"sequence(0L, (_times - 1) div {block})")))
+    return blocks.withColumn(
+        "_copy", F.explode(F.expr(f"sequence(1L, least({block}L, _times - _block * {block}))"))
+    ).select(*df.columns)
+
+
+def _weighted_paths(m: DataFrame, strategy: str) -> DataFrame:
+    """Distinct paths ``(a, b, c)`` that may close, with the copies ``m1`` and ``m2`` of their edges."""
+    first, second = _pruned_weights(m)
+    m1 = first.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("copies").alias("m1"))
+    m2 = second.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("copies").alias("m2"))
+    return _join(m1, m2, ["b"], strategy, checked=True)
 
 
 def _pruned_weights(m: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,12 +87,7 @@ def closed_tally(edges: DataFrame, strategy: str = "salted", weights: DataFrame
     ``weights`` is the edge multiplicity table if the caller has already materialised it.
     """
     m = weights if weights is not None else multiplicity(edges)
-    first, second = _pruned_weights(m)
-    m1 = first.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("copies").alias("m1"))
-    m2 = second.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("copies").alias("m2"))
-    paths = _join(m1, m2, ["b"], strategy, checked=True).groupBy("a", "c").agg(
-        F.sum(F.col("m1") * F.col("m2")).alias("n_paths")
-    )
+    paths = _weighted_paths(m, strategy).groupBy("a", "c").agg(F.sum(F.col("m1") * F.col("m2")).alias("n_paths"))
     closing = m.select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("copies").alias("n_closing"))
     if strategy == "broadcast":
         return paths.join(F.broadcast(closing), ["a", "c"])
@@ -192,13 +202,11 @@ def whole_graph_closed_walks(edges: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("l"))
     )
     mutual = links.where((F.col("m_xy") > 0) & (F.col("m_yx") > 0))
-    with_loops = (
-        mutual.join(loops.select(F.col("p").alias("x"), F.col("l").alias("lx")), "x", "left")
-        .join(loops.select(F.col("p").alias("y"), F.col("l").alias("ly")), "y", "left")
-    )
-    two_vertex = with_loops.select(
+    # Only links that touch a self-follow count here, once for each end that has one.
+    at_x, at_y = (salted_join(mutual, loops.withColumnRenamed("p", end), [end]).select("m_xy", "m_yx", "l") for end in "xy")
+    two_vertex = at_x.unionByName(at_y).select(
         F.lit(0).cast("long").alias("t"),
-        (F.col("m_xy") * F.col("m_yx") * (F.coalesce("lx", F.lit(0)) + F.coalesce("ly", F.lit(0)))).alias("l2"),
+        (F.col("m_xy") * F.col("m_yx") * F.col("l")).alias("l2"),
         F.lit(0).cast("long").alias("l3"),
     )
     one_vertex = loops.select(

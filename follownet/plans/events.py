@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from follownet.operators import events as E
 from follownet.operators.edges import as_edges, simple_edges
 from follownet.plans.sql_common import EDGES_CTE, SIMPLE_CTE
-from follownet.session import work_path
+from follownet.session import cut_lineage, work_path
 from follownet.sources import versioned
 from follownet.sources.tables import read_edges, read_follow_events
 
@@ -49,6 +49,20 @@ def account_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return E.activity_summary(clean, simple)
 
 
+def follow_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the periods in which each follow was in force, so that the graph of any past moment can be restored."""
+    clean = E.clean_events(read_follow_events(spark, folder))
+    out = out or work_path(spark, "follow_history")
+    E.follow_periods(snapshot_pairs(spark, folder), clean).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def follow_back_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every new follow, whether and when the followed account followed back within a week."""
+    clean = cut_lineage(E.clean_events(read_follow_events(spark, folder)))
+    return E.follow_back_outcomes(clean, snapshot_pairs(spark, folder))
+
+
 # Clean events: valid rows, first arrival per event_id.
 CLEAN_CTE = (
     "v AS (SELECT event_id, user_id, follower_id, lower(regexp_replace(action, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) AS action, "
@@ -84,3 +98,23 @@ ACCOUNT_ACTIVITY_SUMMARY_SQL = (
     "SELECT user_id, gained, lost, gained - lost AS net, coalesce(c.n, 0)::BIGINT AS snapshot_followers "
     "FROM m LEFT JOIN c ON c.src = m.user_id"
 )
+FOLLOW_HISTORY_SQL = (
+    f"WITH {EDGES_CTE}, {CLEAN_CTE}, sp AS (SELECT DISTINCT src AS u, dst AS f FROM e), "
+    "m AS (SELECT user_id AS u, follower_id AS f, event_time AS t, arg_max(action, event_id) AS a FROM ce GROUP BY 1, 2, 3), "
+    "h AS (SELECT m.u, m.f, m.t, m.a, arg_max(p.a, p.t) AS prev FROM m LEFT JOIN m p ON p.u = m.u AND p.f = m.f AND p.t < m.t GROUP BY 1, 2, 3, 4), "
+    "o AS (SELECT h.u, h.f, h.t FROM h LEFT JOIN sp ON sp.u = h.u AND sp.f = h.f WHERE h.a = 'follow' AND "
+    "coalesce(h.prev = 'unfollow', sp.u IS NULL) UNION ALL SELECT u, f, NULL FROM sp) "
+    "SELECT o.u AS user_id, o.f AS follower_id, o.t AS valid_from, min(x.t) AS valid_to FROM o LEFT JOIN m x "
+    "ON x.u = o.u AND x.f = o.f AND x.a = 'unfollow' AND (o.t IS NULL OR x.t > o.t) GROUP BY 1, 2, 3"
+)
+FOLLOW_BACK_OUTCOMES_SQL = (
+    f"WITH {EDGES_CTE}, {CLEAN_CTE}, x AS (SELECT * FROM ce WHERE action = 'follow' AND user_id <> follower_id), "
+    "r AS (SELECT x.event_id, x.event_time AS t, ce.* EXCLUDE (event_id), ce.event_id AS other FROM x "
+    "JOIN ce ON ce.user_id = x.follower_id AND ce.follower_id = x.user_id), "
+    "s AS (SELECT event_id, arg_max(action, (event_time, other)) AS a FROM r WHERE event_time <= t GROUP BY 1), "
+    "b AS (SELECT event_id, min(event_time) AS back FROM r WHERE action = 'follow' AND event_time > t AND event_time <= t + INTERVAL 7 DAYS GROUP BY 1), "
+    "j AS (SELECT x.event_id, back, CASE WHEN coalesce(s.a = 'follow', (x.follower_id, x.user_id) IN (SELECT (src, dst) FROM e)) THEN 'already' "
+    "WHEN back IS NOT NULL THEN 'returned' WHEN (SELECT max(event_time) FROM ce) < x.event_time + INTERVAL 7 DAYS THEN 'unknown' "
+    "ELSE 'not_returned' END AS outcome FROM x LEFT JOIN s ON s.event_id = x.event_id LEFT JOIN b ON b.event_id = x.event_id) "
+    "SELECT event_id, outcome, CASE WHEN outcome = 'returned' THEN back END AS returned_at FROM j"
+)

@@ -56,6 +56,19 @@ def edge_dump_merge(spark: SparkSession, folder: str, table: str | None = None)
     return spark.read.parquet(versioned.write_version(merged, table))
 
 
+def strict_dump_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a raw dump as the next version of the follow table ``out``, unless one of its lines is bad.
+
+    Returns one row: ``lines``, ``bad_lines`` and ``accepted``. A refused dump leaves the table as it was.
+    """
+    lines = read_edge_lines(spark, folder)
+    seen = lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(L.line_reason().isNotNull()).alias("bad_lines")).first()
+    accepted = seen.bad_lines == 0
+    if accepted:
+        versioned.write_version(L.parse_edge_lines(lines, strict=True), out or work_path(spark, "strict_dump_load"))
+    return spark.createDataFrame([(seen.lines, seen.bad_lines, accepted)], "lines long, bad_lines long, accepted boolean")
+
+
 # Reference SQL stating each job's result (DuckDB, tables registered as views).
 _REASON = (
     "CASE WHEN regexp_replace(value, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') = '' THEN 'blank' "
@@ -65,6 +78,10 @@ EDGE_LINE_QUARANTINE_SQL = (
     f"WITH {DUMP_EDGES_CTE} SELECT value, {_REASON} AS reason, count(*) AS occurrences FROM f "
     "WHERE src IS NULL OR dst IS NULL GROUP BY value"
 )
+STRICT_DUMP_LOAD_SQL = (
+    f"WITH {DUMP_EDGES_CTE} SELECT count(*) AS lines, count(*) FILTER (WHERE src IS NULL OR dst IS NULL) AS bad_lines, "
+    "count(*) FILTER (WHERE src IS NULL OR dst IS NULL) = 0 AS accepted FROM f"
+)
 EDGE_DUMP_MERGE_SQL = (
     f"WITH {EDGES_CTE}, {DUMP_EDGES_CTE}, t AS (SELECT src, dst, true AS a, false AS b FROM e "
     "UNION ALL SELECT src, dst, false, true FROM d) "

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from follownet.functions.actions import FOLLOW
 from follownet.plans.events import APPLY_FOLLOW_EVENTS_SQL, CLEAN_CTE, snapshot_pairs
 from follownet.plans.sql_common import EDGES_CTE
-from follownet.session import cut_lineage, work_path
+from follownet.session import work_path
 from follownet.sources import versioned
 from follownet.streaming import jobs as J
 from follownet.streaming.commit import BATCH, commit_once, read_committed
 
 #: A glob, since a file stream does not take the path of a single file.
 EVENTS = "follow_events.parque[t]"
-PAIR_SCHEMA = "user_id long, follower_id long, event_time timestamp, event_id long, action string"
+DELTA_SCHEMA = "user_id long, follower_id long, present boolean"
 
 
 def _stream(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
@@ -61,64 +61,38 @@ def stream_trending_accounts(
     return top.select(F.date_from_unix_date("day_number").alias("day"), "rank", "user_id", "follows")
 
 
-def _present(snapshot: DataFrame, states: DataFrame) -> DataFrame:
-    """Pairs present after applying the latest event states on top of the snapshot pairs."""
-    merged = snapshot.withColumn("_snap", F.lit(True)).join(
-        states.select("user_id", "follower_id", "action"), ["user_id", "follower_id"], "full"
-    )
-    keep = (F.col("action") == FOLLOW) | (F.col("action").isNull() & F.col("_snap"))
-    return merged.where(keep).select("user_id", "follower_id")
-
-
-def _follower_counts(users: DataFrame, snapshot: DataFrame, states: DataFrame) -> DataFrame:
-    present = _present(snapshot, states).where(F.col("user_id") != F.col("follower_id"))
-    counted = present.groupBy("user_id").agg(F.count(F.lit(1)).alias("followers"))
-    return users.join(counted, "user_id", "left").select(
-        "user_id", F.coalesce("followers", F.lit(0)).cast("long").alias("followers")
-    )
-
-
-def stream_follower_counts(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:
-    """Follower counts maintained per micro-batch for the accounts the batch touched."""
-    out = out or work_path(spark, "stream_follower_counts")
-    snapshot = cut_lineage(snapshot_pairs(spark, folder))  # micro-batches read it again
-    pairs_root, counts_root = f"{out}/pairs", f"{out}/counts"
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        commit_once(changed, pairs_root, batch_id)
-        touched = changed.select("user_id").distinct()
-        states = _latest(
-            read_committed(spark, pairs_root, PAIR_SCHEMA, before=batch_id + 1).join(touched, "user_id", "left_semi"),
-            ["user_id", "follower_id"], ["event_time", "event_id", "action"],
-        )
-        counts = _follower_counts(touched, snapshot.join(touched, "user_id", "left_semi"), states)
-        commit_once(counts, counts_root, batch_id)
-
-    J.pair_states(spark, _stream(spark, folder, source), f"{out}/_checkpoint", on_batch)
-    streamed = _latest(read_committed(spark, counts_root, "user_id long, followers long"), ["user_id"], ["followers"])
-    # Accounts no event touched keep their snapshot count.
-    untouched = snapshot.join(streamed.select("user_id"), "user_id", "left_anti")
-    base = untouched.groupBy("user_id").agg(
-        F.count_if(F.col("user_id") != F.col("follower_id")).alias("followers")
-    )
-    return streamed.unionByName(base)
-
-
-def current_follows(spark: SparkSession, table: str) -> DataFrame:
+def current_follows(spark: SparkSession, table: str, before: int | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """Read the follow table: its latest compacted version merged with the newer micro-batch deltas.
 
     Version ``k`` holds every change of micro-batches below ``k``; each delta row is the pair's
-    latest state after its micro-batch, so the newest delta of a pair decides.
+    latest state after its micro-batch, so the newest delta of a pair decides. ``before`` asks for
+    the table as it was before that micro-batch, ``pairs`` for these pairs alone.
     """
-    number = versioned.latest_version_number(spark, table)
+    number = versioned.latest_version_number(spark, table, before)
     base = versioned.read_at_most(spark, table, number)
-    deltas = read_committed(spark, f"{table}/deltas", "user_id long, follower_id long, present boolean")
-    newest = _latest(deltas.where(F.col(BATCH) >= number), ["user_id", "follower_id"], ["present"])
+    deltas = read_committed(spark, f"{table}/deltas", DELTA_SCHEMA, before, since=number)
+    if pairs is not None:
+        base, deltas = (df.join(pairs, ["user_id", "follower_id"], "left_semi") for df in (base, deltas))
+    newest = _latest(deltas, ["user_id", "follower_id"], ["present"])
     kept = base.join(newest.select("user_id", "follower_id"), ["user_id", "follower_id"], "left_anti")
     added = newest.where(F.col("present")).select("user_id", "follower_id")
     return kept.unionByName(added)
 
 
+def _start_table(spark: SparkSession, folder: str, table: str) -> None:
+    """Version 0 of a follow table: the distinct snapshot pairs."""
+    if versioned.read_at_most(spark, table, 0) is None:
+        versioned.write_version_at(snapshot_pairs(spark, folder), table, 0)
+
+
+def _upsert(changed: DataFrame, table: str, batch_id: int, compact_every: int) -> None:
+    """Commit the pairs that a micro-batch touched, and compact the table every ``compact_every`` of them."""
+    delta = changed.select("user_id", "follower_id", (F.col("action") == FOLLOW).alias("present"))
+    commit_once(delta, f"{table}/deltas", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        versioned.write_version_at(current_follows(changed.sparkSession, table, batch_id + 1), table, batch_id + 1)
+
+
 def stream_graph_update(
     spark: SparkSession,
     folder: str,
@@ -134,18 +108,40 @@ def stream_graph_update(
     written as version ``b + 1``. Replayed micro-batches find their delta and version done.
     """
     table = table or work_path(spark, "stream_follow_table")
-    if versioned.read_at_most(spark, table, 0) is None:
-        versioned.write_version_at(snapshot_pairs(spark, folder), table, 0)
+    _start_table(spark, folder, table)
+    J.pair_states(
+        spark, _stream(spark, folder, source), f"{table}/_checkpoint",
+        lambda changed, batch_id: _upsert(changed, table, batch_id, compact_every),
+    )
+    return current_follows(spark, table)
+
+
+def stream_follower_counts(
+    spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, compact_every: int = 10
+) -> DataFrame:
+    """Follower counts kept current by differences.
+
+    A micro-batch looks up how its pairs stood before it, in the follow table that it also keeps, and
+    commits how many followers each account it touched gained or lost. The counts are those of the
+    snapshot plus all such changes.
+    """
+    out = out or work_path(spark, "stream_follower_counts")
+    table, changes = f"{out}/follows", f"{out}/changes"
+    _start_table(spark, folder, table)
+    real = F.col("user_id") != F.col("follower_id")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        delta = changed.select("user_id", "follower_id", (F.col("action") == FOLLOW).alias("present"))
-        commit_once(delta, f"{table}/deltas", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            merged = current_follows(spark, table)
-            versioned.write_version_at(merged, table, batch_id + 1)
+        _upsert(changed, table, batch_id, compact_every)
+        touched = read_committed(spark, f"{table}/deltas", DELTA_SCHEMA, batch_id + 1, since=batch_id)
+        before = current_follows(spark, table, batch_id, touched).withColumn("step", F.lit(-1))
+        after = touched.select("user_id", "follower_id", F.col("present").cast("int").alias("step"))
+        moved = before.unionByName(after).groupBy("user_id").agg(F.sum(F.when(real, F.col("step")).otherwise(0)).alias("change"))
+        commit_once(moved, changes, batch_id)
 
-    J.pair_states(spark, _stream(spark, folder, source), f"{table}/_checkpoint", on_batch)
-    return current_follows(spark, table)
+    J.pair_states(spark, _stream(spark, folder, source), f"{out}/_checkpoint", on_batch)
+    snapshot = versioned.read_at_most(spark, table, 0).groupBy("user_id").agg(F.count_if(real).alias("change"))
+    moved = read_committed(spark, changes, "user_id long, change long").select("user_id", "change")
+    return snapshot.unionByName(moved).groupBy("user_id").agg(F.sum("change").alias("followers"))
 
 
 # Reference SQL stating each job's final result (DuckDB, tables registered as views).

@@ -35,6 +35,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+#: Folders that this process wrote, by their unique names.
+_WRITTEN: dict[str, str] = {}
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder for one job's files."""
     return f"{checkpoint_root(spark)}/follownet/{name}-{uuid.uuid4().hex}"
@@ -50,23 +54,18 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.parquet(path)
+    _WRITTEN[path.rsplit("/", 1)[1]] = path
     return spark.read.parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, df: DataFrame) -> None:
-    """Delete the folder behind a DataFrame that :func:`cut_lineage` wrote in this run.
-
-    Only a ``stage-`` folder directly under this library's work area is removed.
-    """
+    """Delete the folders behind ``df`` that :func:`cut_lineage` wrote in this run, and nothing else."""
     jvm = spark.sparkContext._jvm
-    own = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/follownet")
-    fs = own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    own_root = fs.makeQualified(own).toString().rstrip("/")
-    folders = {path.rsplit("/", 1)[0] for path in df.inputFiles()}
-    for folder in folders:
-        parent, name = folder.rsplit("/", 1)
-        if parent.rstrip("/") == own_root and name.startswith("stage-"):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
+    for name in {path.rsplit("/", 2)[1] for path in df.inputFiles()}:
+        written = _WRITTEN.pop(name, None) if name.startswith("stage-") else None
+        if written:
+            path = jvm.org.apache.hadoop.fs.Path(written)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

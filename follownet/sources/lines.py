@@ -29,12 +29,15 @@ def read_edges_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_edge_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_edge_lines(lines: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
     """Lines -> ``(user_id, follower_id)``.
 
     Fields are split at commas; fields 1 and 2 must each be an integer after trimming ASCII white
-    space, later fields are ignored. Lines failing that are dropped.
+    space, later fields are ignored. Lines failing that are dropped, or end the job if ``strict``.
     """
+    if strict:
+        refused = F.raise_error(F.concat(F.lit("not a follow: "), F.substring(value, 1, 200))).cast("string")
+        lines = lines.select(F.when(line_reason(value).isNull(), F.col(value)).otherwise(refused).alias(value))
     fields = F.split(F.col(value), ",", -1)
     parsed = lines.select(
         parse_id(F.get(fields, 0)).alias("user_id"),

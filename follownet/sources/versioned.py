@@ -34,8 +34,8 @@ def _versions(spark: SparkSession, table: str) -> dict[int, str]:
     return found
 
 
-def latest_version_number(spark: SparkSession, table: str) -> int:
-    versions = _versions(spark, table)
+def latest_version_number(spark: SparkSession, table: str, at_most: int | None = None) -> int:
+    versions = [number for number in _versions(spark, table) if at_most is None or number <= at_most]
     if not versions:
         raise FileNotFoundError(f"{table} has no complete version")
     return max(versions)

@@ -38,9 +38,11 @@ def commit_once(df: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
-def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """All committed micro-batches of ``root`` with a ``batch`` column; only ids below ``before`` if set."""
-    committed = [path for number, path in sorted(_committed(spark, root).items()) if before is None or number < before]
+def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None, since: int = 0) -> DataFrame:
+    """Committed micro-batches of ``root`` with a ``batch`` column: ids from ``since``, below ``before`` if set."""
+    committed = [
+        path for number, path in sorted(_committed(spark, root).items()) if since <= number and (before is None or number < before)
+    ]
     if not committed:
         return spark.createDataFrame([], f"{schema}, {BATCH} long")
     df = spark.read.schema(schema).parquet(*committed)

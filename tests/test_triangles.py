@@ -50,6 +50,8 @@ def test_strategies_agree_on_duplicate_case(spark, strategy):
     assert paths.two_hop(e, strategy).count() == 5
     assert triangles.closed_walk_count(e, strategy).first()["closed_walks"] == 6
     assert triangles.closed_path_count(e, strategy).first()["closed_paths"] == 5
+    assert triangles.closed_walk_rows(e, strategy).count() == 6
+    assert triangles.closed_path_rows(e, strategy).count() == 5
 
 
 def test_golden_walk_rows(spark):
