@@ -142,8 +142,9 @@ def closed_paths_by_start(edges: DataFrame, strategy: str = "salted") -> DataFra
 def _oriented(links: DataFrame) -> DataFrame:
     """Orient weighted links ``(x, y, m_xy, m_yx)`` from lower to higher ``(degree, id)``.
 
-    Returns ``(lo, hi, f, b)`` with ``f = m(lo, hi)`` and ``b = m(hi, lo)``.
+    Returns ``(lo, hi, f, b)`` with ``f = m(lo, hi)`` and ``b = m(hi, lo)``, and the links' other columns.
     """
+    others = [c for c in links.columns if c not in ("x", "y", "m_xy", "m_yx")]
     degree = (
         links.select(F.explode(F.array("x", "y")).alias("v"))
         .groupBy("v")
@@ -157,32 +158,57 @@ def _oriented(links: DataFrame) -> DataFrame:
         F.when(x_low, F.col("y")).otherwise(F.col("x")).alias("hi"),
         F.when(x_low, F.col("m_xy")).otherwise(F.col("m_yx")).alias("f"),
         F.when(x_low, F.col("m_yx")).otherwise(F.col("m_xy")).alias("b"),
+        *others,
     )
 
 
-def triangle_rows(links: DataFrame, written: bool = False, wedge: Column | None = None) -> DataFrame:
-    """Every undirected triangle once, as ``(v, u, w, cw, ccw)``.
+def linked_triples(links: DataFrame, written: bool = False, wedge: Column | None = None) -> DataFrame:
+    """Every undirected triangle once, as ``v < u < w`` in degree order with the weights of its links.
 
-    ``v < u < w`` in degree order; ``cw = m(v,u) m(u,w) m(w,v)`` and ``ccw = m(v,w) m(w,u) m(u,v)``
-    weigh its two directed orientations. ``links`` is :func:`weighted_links` output; it and the
-    oriented links are each written once, since every later step reads them more than once. ``wedge``
-    is a condition on ``v, u, w`` that paths must meet before the search for a closing link.
+    ``f1, b1`` are ``m(v,u), m(u,v)``; ``f2, b2`` belong to ``u, w`` and ``f3, b3`` to ``v, w`` alike.
+    ``links`` is :func:`weighted_links` output; it and the oriented links are each written once, since
+    every later step reads them more than once. If links carry ``since`` and ``until`` (the end is not
+    included), a triangle stands for each time that all three have in common, in columns of these names.
+    ``wedge`` is a condition on ``v, u, w`` that paths must meet before the search for a closing link.
     """
     if not written:
         links = cut_lineage(links, "links")
     up = cut_lineage(_oriented(links), "oriented")
-    first = up.select(F.col("lo").alias("v"), F.col("hi").alias("u"), F.col("f").alias("f1"), F.col("b").alias("b1"))
-    second = up.select(F.col("lo").alias("u"), F.col("hi").alias("w"), F.col("f").alias("f2"), F.col("b").alias("b2"))
-    closing = up.select(F.col("lo").alias("v"), F.col("hi").alias("w"), F.col("f").alias("f3"), F.col("b").alias("b3"))
-    wedges = salted_join(first, second, ["u"])
+    timed = "since" in links.columns
+
+    def side(lo: str, hi: str, n: int) -> DataFrame:
+        names = {"lo": lo, "hi": hi, "f": f"f{n}", "b": f"b{n}"} | ({"since": f"since{n}", "until": f"until{n}"} if timed else {})
+        return up.select(*(F.col(old).alias(new) for old, new in names.items()))
+
+    def common(*sides: int) -> tuple[Column, Column]:
+        return F.greatest(*(f"since{n}" for n in sides)), F.least(*(f"until{n}" for n in sides))
+
+    wedges = salted_join(side("v", "u", 1), side("u", "w", 2), ["u"])
     if wedge is not None:
         wedges = wedges.where(wedge)
-    closed = wedges.join(closing, ["v", "w"])
-    return closed.select(
-        "v", "u", "w",
-        (F.col("f1") * F.col("f2") * F.col("b3")).alias("cw"),
-        (F.col("f3") * F.col("b2") * F.col("b1")).alias("ccw"),
-    )
+    if timed:
+        since, until = common(1, 2)
+        wedges = wedges.where(since < until)
+    closed = wedges.join(side("v", "w", 3), ["v", "w"])
+    weights = ["f1", "b1", "f2", "b2", "f3", "b3"]
+    if not timed:
+        return closed.select("v", "u", "w", *weights)
+    since, until = common(1, 2, 3)
+    return closed.where(since < until).select("v", "u", "w", *weights, since.alias("since"), until.alias("until"))
+
+
+#: Directed triangles in both senses, from the columns of :func:`linked_triples`.
+CLOCKWISE, ANTICLOCKWISE = "f1 * f2 * b3", "f3 * b2 * b1"
+
+
+def triangle_rows(links: DataFrame, written: bool = False, wedge: Column | None = None) -> DataFrame:
+    """Every undirected triangle once, as ``(v, u, w, cw, ccw)``.
+
+    ``v < u < w`` in degree order; ``cw = m(v,u) m(u,w) m(w,v)`` and ``ccw = m(v,w) m(w,u) m(u,v)``
+    weigh its two directed orientations. See :func:`linked_triples` for the arguments.
+    """
+    triples = linked_triples(links, written, wedge)
+    return triples.select("v", "u", "w", F.expr(CLOCKWISE).alias("cw"), F.expr(ANTICLOCKWISE).alias("ccw"))
 
 
 def whole_graph_closed_walks(edges: DataFrame) -> DataFrame:

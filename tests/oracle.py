@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("edges", "edge_lines", "follow_events", "profiles", "spam_labels")
+TABLES = ("edges", "edge_lines", "follow_events", "profiles", "spam_labels", "signups", "signup_follows")
 
 
 def data_root() -> str:
