@@ -64,6 +64,14 @@ def test_separation_is_exact_while_every_account_is_a_source(spark):
     assert (row.connected_pairs, row.mean_distance) == pytest.approx(distances(pairs))
 
 
+def test_separation_from_some_sources_is_close(spark):
+    rng = random.Random(9)
+    pairs = {(int(500 * rng.random() ** 3), i) for i in range(1, 500) for _ in range(2)}  # a few accounts hold most links
+    pairs = {(a, b) for a, b in pairs if a != b}
+    row = separation(spark.createDataFrame(list(pairs), "src long, dst long"), sources=128).first()
+    assert (row.connected_pairs, row.mean_distance) == pytest.approx(distances(pairs), rel=0.01)
+
+
 def test_separation_without_links(spark):
     assert tuple(separation(spark.createDataFrame([], "src long, dst long")).first()) == (0.0, None)
 
