@@ -1,7 +1,8 @@
 """Benchmark decontamination: documents that hold the text of an evaluation item.
 
 For an item of ``n`` shingles, every window of ``n`` consecutive shingles of a document is a
-candidate copy. A window whose similarity reaches ``0.8`` must draw at least 80% of its shingles
+candidate copy; a document of fewer shingles is one as a whole, so that a copy which lacks some
+words is found too. A window whose similarity reaches ``0.8`` must draw at least 80% of its shingles
 from the benchmark, so windows below that share are passed over without loss. The others get a
 SimHash fingerprint, which is looked up in a multi-index over four blocks of 16 bits: two
 fingerprints within the radius agree in one block up to a quarter of it, and every such block
@@ -106,20 +107,21 @@ class ItemIndex:
             at = at[self._known(hashes[at], size, 0)]
             for length, members in lengths.items() if len(at) else ():
                 least = min_similarity * length - 1e-9
-                if length > len(hashes) or len(at) < least:
+                span = min(length, len(hashes))
+                if len(at) < least:
                     continue
                 hits = np.zeros(len(hashes) + 1, np.int64)
                 hits[1 + at[self._known(hashes[at], size, length)]] = 1
                 hits = np.cumsum(hits)
-                starts = np.flatnonzero(hits[length:] - hits[:-length] >= least)
+                starts = np.flatnonzero(hits[span:] - hits[:-span] >= least)
                 for group in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1) if len(starts) else ():
-                    for window, item in sorted(self.near(_fingerprints(hashes, group, length), length)):
+                    for window, item in sorted(self.near(_fingerprints(hashes, group, span), length)):
                         if item not in members:  # it has shorter shingles
                             continue
                         start = int(group[window])
-                        similarity = self._similarity(hashes[start : start + length], item)
+                        similarity = self._similarity(hashes[start : start + span], item)
                         if similarity >= min_similarity and similarity > best.get(item, (0.0,))[0]:
-                            best[item] = (similarity, start, length + size - 1)
+                            best[item] = (similarity, start, span + size - 1)
         return [
             {"item": self.items[item][0], "similarity": s, "first_word": start, "words": n}
             for item, (s, start, n) in sorted(best.items())

@@ -33,6 +33,14 @@ def test_copies_are_found_and_clean_documents_left_alone(spark):
     assert leaks(spark, texts, items_per_pass=2)[0] == found[0]
 
 
+def test_documents_shorter_than_the_item_are_compared_whole(spark):
+    words = ITEMS[0][1].split()
+    texts = [" ".join(part) for part in (words[:-2], words[3:], words[:33], words[:32])]
+    found = leaks(spark, texts)
+    assert found == [[(7, round(n / 36, 3)), (12, round(n / 36, 3))] if n else [] for n in (34, 33, 29, 0)]
+    assert without_leaks(table(spark, texts), items(spark)).count() == 1
+
+
 def test_similarity_of_all_windows_equals_brute_force(spark):
     item = ITEMS[0][1].split()
     text = f"{prose(1)} {' '.join(item[:20] + ['new'] + item[20:])} {prose(2)}"
