@@ -73,6 +73,16 @@ def test_personalized_pagerank(spark, odd_graph):
     assert not _close(got, expected, 1e-5, floor=1e-9)
 
 
+def test_personalized_pagerank_reaches_the_end_of_a_chain(spark, folder_of):
+    # Everyone in a group of twelve and in the chain behind account 42 follows the group, so ranks fall fast along the chain.
+    group, chain = range(42, 54), [42, *range(100, 125)]
+    pairs = sorted({(u, f) for u in group for f in (*group, *chain) if u != f} | set(zip(chain[1:], chain)))
+    got = _as_dict(plans.personalized_pagerank_from_account(spark, folder_of(edges=(pairs, "user_id long, follower_id long"))))
+    assert got.keys() == {v for p in pairs for v in p} and min(got.values()) < 1e-25
+    follows = {f: sum(g == f for _, g in pairs) for f in chain}
+    assert all(abs(got[u] / (0.85 * got[f] / follows[f]) - 1) < 1e-6 for f, u in zip(chain, chain[1:]))
+
+
 def test_hits(spark, odd_graph):
     path, ids, pairs = odd_graph
     df = plans.hits_scores(spark, path)
