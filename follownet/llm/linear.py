@@ -22,13 +22,14 @@ class ChosenWords:
     """Presence of the words that tell the classes of the training labels apart best."""
 
     def __init__(self, documents: list[set[str]], labels: np.ndarray, size: int):
-        """``labels`` has a column of zeros and ones for each category."""
+        """``labels`` has a column of zeros and ones for each category, with NaN where it is not known."""
         scores: Counter[str] = Counter()
-        everywhere = Counter(word for words in documents for word in words)
-        n = max(1, len(documents))
         for column in labels.T:
-            positive = Counter(word for words, label in zip(documents, column) if label for word in words)
-            share = column.mean() if len(column) else 0.0
+            rows = [(words, label) for words, label in zip(documents, column) if not np.isnan(label)]
+            n = max(1, len(rows))
+            everywhere = Counter(word for words, _ in rows for word in words)
+            positive = Counter(word for words, label in rows if label for word in words)
+            share = sum(label for _, label in rows) / n
             for word, seen in everywhere.items():
                 if seen > 2:
                     expected = seen * share

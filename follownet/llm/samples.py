@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], size: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], size: int, partly: bool = False) -> DataFrame:
     """Up to ``size`` labelled documents with all of ``columns`` known, the same ones on every run.
 
+    With ``partly``, one known column is enough, and the others can be null.
+
     The labels are drawn first, by a hash of their id, so only a bounded table meets the documents.
     """
     drawn = (
         labels.select(F.col("doc_id").alias("_id"), *(F.col(c).cast("double").alias(f"_{c}") for c in columns))
-        .dropna().orderBy(F.xxhash64("_id"), "_id", *(f"_{c}" for c in columns)).limit(size)
+        .dropna(subset=["_id"]).dropna("all" if partly else "any", subset=[f"_{c}" for c in columns])
+        .orderBy(F.xxhash64("_id"), "_id", *(f"_{c}" for c in columns)).limit(size)
     )
     return docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))

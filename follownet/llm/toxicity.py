@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.llm.linear import WORD_SUPPORT, ChosenWords, Logistic, logit, tokens
@@ -21,16 +21,19 @@ FOLDS = 3
 
 
 class Chain:
-    """One model per category, in order."""
+    """One model per category, in order, each fitted on the rows whose label for it is not NaN."""
 
     def __init__(self, x: np.ndarray, labels: np.ndarray):
         fold = np.arange(len(x)) % FOLDS
         self.models = []
+        #: How many labels each model has seen.
+        self.support = [int(n) for n in (~np.isnan(labels)).sum(axis=0)]
         for y in labels.T:
-            self.models.append(Logistic(x, y))
+            known = ~np.isnan(y)
+            self.models.append(Logistic(x[known], y[known]))
             unseen = np.empty(len(x))
             for k in range(FOLDS):
-                unseen[fold == k] = Logistic(x[fold != k], y[fold != k])(x[fold == k])
+                unseen[fold == k] = Logistic(x[known & (fold != k)], y[known & (fold != k)])(x[fold == k])
             x = np.column_stack([x, logit(unseen)])
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
@@ -41,21 +44,16 @@ class Chain:
         return np.column_stack(found)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = 4_000, words: int = 300) -> DataFrame:
-    """``docs`` with ``_toxicity``, an array of one probability per category, in their order.
-
-    ``labels`` has ``doc_id`` and a 0/1 column for each category; rows with a null are not used. The
-    models are fitted on at most ``sample`` labelled documents and ``words`` words. Without labels,
-    every probability is one half. Null and empty texts get the score of a text without any of the
-    words. Every row is scored, repeated rows alike.
-    """
-    rows = labelled_sample(docs.select("doc_id", "text"), labels, categories, sample).select(
+def _fitted(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = 4_000, words: int = 300) -> tuple[ChosenWords, Chain]:
+    rows = labelled_sample(docs.select("doc_id", "text"), labels, categories, sample, partly=True).select(
         "text", F.array(*(f"_{c}" for c in categories)).alias("y")
     ).collect()
     y = np.array([row.y for row in rows], float).reshape(-1, len(categories))
     chosen = ChosenWords([set(tokens(row.text)) for row in rows], y, min(words, len(y) // WORD_SUPPORT))
-    chain = Chain(chosen.rows(row.text for row in rows), y)
+    return chosen, Chain(chosen.rows(row.text for row in rows), y)
 
+
+def _scored(docs: DataFrame, chosen: ChosenWords, chain: Chain) -> DataFrame:
     @F.arrow_udf("array<double>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -64,6 +62,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sa
     return docs.withColumn("_toxicity", score("text"))
 
 
+def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = 4_000, words: int = 300) -> DataFrame:
+    """``docs`` with ``_toxicity``, an array of one probability per category, in their order.
+
+    ``labels`` has ``doc_id`` and a 0/1 column for each category; where one is null, the row still
+    counts for the others. The models are fitted on at most ``sample`` labelled documents and
+    ``words`` words. Without labels, every probability is one half. Null and empty texts get the
+    score of a text without any of the words. Every row is scored, repeated rows alike.
+    """
+    return _scored(docs, *_fitted(docs, labels, categories, sample, words))
+
+
 def toxicity_labels(labels: DataFrame) -> DataFrame:
     """Categories from verdicts: toxic at all, abuse within ordinary prose, and abuse within junk text."""
     return labels.select(
@@ -75,17 +84,28 @@ def toxicity_labels(labels: DataFrame) -> DataFrame:
 CATEGORIES = ["toxic", "abusive_prose", "abusive_junk"]
 
 
+def _judged(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> tuple[DataFrame, Column]:
+    """``docs`` with ``_toxicity`` for ``CATEGORIES``, and the verdict: nothing is toxic while no label tells what is."""
+    chosen, chain = _fitted(docs, toxicity_labels(labels), CATEGORIES)
+    place = CATEGORIES.index("toxic")
+    verdict = F.element_at("_toxicity", place + 1) >= threshold if chain.support[place] else F.lit(False)
+    return _scored(docs, chosen, chain), verdict
+
+
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose probability of being toxic is below ``threshold``, all columns unchanged."""
-    scored = score_toxicity(docs, toxicity_labels(labels), CATEGORIES)
-    return scored.where(F.element_at("_toxicity", 1) < threshold).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The rows of ``docs`` whose probability of being toxic is below ``threshold``, all columns unchanged.
+
+    Without a usable label every row stays.
+    """
+    scored, toxic = _judged(docs, labels, threshold)
+    return scored.where(~toxic).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def toxicity_scores(spark, folder: str) -> DataFrame:
     """Every document with its probability for each toxicity category and the verdict on it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    scored = score_toxicity(docs, toxicity_labels(spark.read.parquet(f"{folder}/labels.parquet")), CATEGORIES)
+    scored, toxic = _judged(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.select(
         "doc_id", *(F.element_at("_toxicity", i + 1).alias(f"p_{c}") for i, c in enumerate(CATEGORIES)),
-        (F.element_at("_toxicity", 1) >= 0.5).alias("toxic"),
+        toxic.alias("toxic"),
     )

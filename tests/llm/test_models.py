@@ -1,6 +1,6 @@
 import os
 
-from corpus import SCHEMA, odd_texts, table
+from corpus import SCHEMA, odd_texts, prose, table
 
 from follownet.llm.quality import score_quality
 from follownet.llm.toxicity import CATEGORIES, score_toxicity, toxicity_labels, without_toxic
@@ -30,6 +30,15 @@ def test_held_out_quality(spark, data_root):
     assert accuracy(scored, labels, "quality") > 0.97
 
 
+def test_toxicity_filter_without_labels_or_without_quality(spark):
+    # Made-up texts: an invented word stands for abuse in every fourth one.
+    docs = table(spark, [prose(i) + (" grumblefrotz" if i % 4 == 0 else "") for i in range(80)])
+    labels = spark.createDataFrame([(i, None, int(i % 4 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
+    assert without_toxic(docs, labels.limit(0)).count() == 80
+    assert without_toxic(docs, labels.limit(0), threshold=0.3).count() == 80
+    assert {r.doc_id for r in without_toxic(docs, labels).collect()} == {i for i in range(80) if i % 4}
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = table(spark, odd_texts())
     labels = spark.createDataFrame([(3, 1, 0), (4, None, 1), (5, 0, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
