@@ -74,14 +74,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sa
 
 
 def toxicity_labels(labels: DataFrame) -> DataFrame:
-    """Categories from verdicts: toxic at all, abuse within ordinary prose, and abuse within junk text."""
+    """Categories from verdicts: abuse within ordinary prose, abuse within junk text, and toxic at all."""
     return labels.select(
-        "doc_id", "toxic", (F.col("toxic") * F.col("quality")).alias("abusive_prose"),
-        (F.col("toxic") * (1 - F.col("quality"))).alias("abusive_junk"),
+        "doc_id", (F.col("toxic") * F.col("quality")).alias("abusive_prose"),
+        (F.col("toxic") * (1 - F.col("quality"))).alias("abusive_junk"), "toxic",
     )
 
 
-CATEGORIES = ["toxic", "abusive_prose", "abusive_junk"]
+#: The verdict comes last, so that it rests on the probabilities of the others too.
+CATEGORIES = ["abusive_prose", "abusive_junk", "toxic"]
 
 
 def _judged(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> tuple[DataFrame, Column]:

@@ -20,8 +20,8 @@ def accuracy(scored, labels, column):
 
 def test_held_out_toxicity(spark, data_root):
     docs, labels, known = held_out(spark, data_root)
-    scored = score_toxicity(docs, toxicity_labels(known), CATEGORIES).selectExpr("doc_id", "_toxicity[0] as p")
-    assert accuracy(scored, labels, "toxic") > 0.97
+    scored = score_toxicity(docs, toxicity_labels(known), CATEGORIES).selectExpr("doc_id", "element_at(_toxicity, -1) as p")
+    assert accuracy(scored, labels, "toxic") > 0.98
 
 
 def test_held_out_quality(spark, data_root):
