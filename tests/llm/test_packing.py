@@ -64,3 +64,12 @@ def test_context_limits_equal_direct_sums(spark, tokenizer):
         assert r.kept_tokens == np.minimum(lengths, r.length).sum() and r.cut_tokens == lengths.sum() - r.kept_tokens
         assert r.fitting_share == pytest.approx((lengths <= r.length).mean())
     assert context_limits(length_histogram(spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_very_long_white_space_is_packed_and_counted(spark, tokenizer):
+    text = "start" + " " * 2_000_000 + "end"
+    docs = table(spark, [text, "short"])
+    ids = ids_of(tokenizer, text)
+    pieces = pack_documents(docs, 2048, with_ids=True).where("doc_id = 0").orderBy("piece").collect()
+    assert [x for p in pieces for x in p.ids] == ids + [0]
+    assert len(ids) in {r.length for r in length_histogram(docs).collect()}
