@@ -129,7 +129,7 @@ def closed_path_count(edges: DataFrame, strategy: str = "salted") -> DataFrame:
 def closed_paths_by_start(edges: DataFrame, strategy: str = "salted") -> DataFrame:
     """``(user_id, closed_paths)``: closed paths per start account, for accounts with any."""
     return (
-        closed_tally(edges, strategy)
+        closed_tally(edges, strategy, _weights(edges))
         .groupBy(F.col("a").alias("user_id"))
         .agg(F.sum("n_paths").alias("closed_paths"))
     )

@@ -39,7 +39,7 @@ def _latest(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
 def stream_follow_ingest(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:
     out = out or work_path(spark, "stream_follow_ingest")
     J.ingest(spark, lambda: _stream(spark, folder, source), out, f"{out}/_checkpoint")
-    return read_committed(spark, f"{out}/clean", J.CLEAN_SCHEMA).drop(BATCH)
+    return J.ingested(spark, out)
 
 
 def stream_hourly_follows(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:

@@ -108,11 +108,6 @@ def triangle_count_ds_shuffle(spark: SparkSession, folder: str, max_id: int = WI
     return result
 
 
-def closed_walk_count_flagship(spark: SparkSession, folder: str, max_id: int = WIDE_CAP) -> DataFrame:
-    """The flagship count without writing files: ``(closed_walks, triangles)``."""
-    return T.closed_walk_count(_snapshot_edges(spark, folder, max_id))
-
-
 def triangle_count_whole_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Closed walks over the whole snapshot with no cap, by degree-ordered enumeration."""
     return T.whole_graph_closed_walks(_snapshot_edges(spark, folder))

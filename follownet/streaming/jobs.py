@@ -70,7 +70,10 @@ def ingest(spark: SparkSession, stream_factory: Callable[[], DataFrame], out: st
       touched; those first seen in this batch go to ``out/clean``, and ids seen again (or seen
       several times at once) are recorded in ``out/quarantine/duplicates`` with their copy count.
 
-    The state store answers "seen before?" per key, so no micro-batch rereads the clean table.
+    Copies may land in any order. When one that arrived earlier lands after another, it goes to
+    ``out/clean`` too, and :func:`ingested` reads the earliest of each id, so the table holds the
+    same rows however the stream was cut. The state store answers "seen before?" per key, so no
+    micro-batch rereads the clean table.
     """
     invalid_root = f"{out}/quarantine/invalid"
     dup_root = f"{out}/quarantine/duplicates"
@@ -89,10 +92,11 @@ def ingest(spark: SparkSession, stream_factory: Callable[[], DataFrame], out: st
         F.count(F.lit(1)).alias("copies"),
         F.min("_seen_at").alias("first_seen"),
         F.max("_seen_at").alias("last_seen"),
+        F.min(F.struct("ingest_time", "_seen_at"))["_seen_at"].alias("earliest_seen"),
     )
 
     def handle_events(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("first_seen") == F.col("last_seen"))
+        fresh = batch.where(F.col("earliest_seen") == F.col("last_seen"))
         commit_once(fresh.select(*[F.col(f"first.{c}").alias(c) for c in E.EVENT_COLUMNS]), clean_root, batch_id)
         repeated = batch.where((F.col("first_seen") != F.col("last_seen")) | (F.col("copies") > 1))
         commit_once(
@@ -103,6 +107,11 @@ def ingest(spark: SparkSession, stream_factory: Callable[[], DataFrame], out: st
     run_to_end(per_event, f"{checkpoint}/events", handle_events, mode="update")
 
 
+def ingested(spark: SparkSession, out: str) -> DataFrame:
+    """The clean event table that :func:`ingest` keeps in ``out``: one row per ``event_id``, its first arrival."""
+    return E.first_arrivals(read_committed(spark, f"{out}/clean", CLEAN_SCHEMA))
+
+
 def _update_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit_once(batch, root, batch_id)
