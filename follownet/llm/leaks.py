@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from follownet.llm.samples import packed, unpacked
 from follownet.llm.words import Words
 
 #: Bits by which the fingerprints of two texts of similarity 0.8 differ: about 10 on average.
@@ -149,7 +150,7 @@ def _match_column(items: list[tuple[int, str]], shingle_words: int, min_similari
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, items_per_pass: int = 5_000
 ) -> DataFrame:
-    """``docs`` with a column ``_leaks``: the benchmark items found in each text, or an empty array.
+    """``docs`` with a column ``_leaks``: the benchmark items found in each text, or an empty array; it replaces one of that name.
 
     ``benchmark`` is ``(item_id, text)`` and stands in ``_leaks.item`` by its ``item_id``. Items are
     sent to the tasks ``items_per_pass`` at a time; a larger benchmark takes more passes over the
@@ -170,7 +171,8 @@ def find_leaks(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, all columns unchanged."""
-    return find_leaks(docs, benchmark, shingle_words, min_similarity).where(F.size("_leaks") == 0).select(*docs.columns)
+    found = find_leaks(packed(docs, "text"), benchmark, shingle_words, min_similarity)
+    return unpacked(found.where(F.size("_leaks") == 0), docs.columns)
 
 
 def leaked_items(spark, folder: str) -> DataFrame:

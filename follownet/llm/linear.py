@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Labelled documents needed for each word that a model looks at.
 WORD_SUPPORT = 8
@@ -18,25 +20,36 @@ def tokens(text: str | None) -> list[str]:
     return TOKEN.findall((text or "").lower())
 
 
+def telling_words(sample: DataFrame, categories: list[str], size: int) -> list[str]:
+    """The words of ``sample.text`` whose presence tells the 0/1 ``categories`` apart best.
+
+    Words are counted on the executors; only the chosen ones come back. Labels may be null.
+    """
+    if not size:
+        return []
+
+    @F.arrow_udf("array<string>")
+    def distinct_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(tokens(text.as_py()))) for text in texts], pa.list_(pa.string()))
+
+    labels = sample.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in categories for f in (F.count, F.sum))).first()
+    words = sample.select(F.explode(distinct_tokens("text")).alias("word"), *categories)
+    counts = words.groupBy("word").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in categories for f in (F.count, F.sum)))
+    scores = []
+    for c in categories:
+        n, seen = max(1, labels[f"count_{c}"]), F.col(f"count_{c}")
+        share = (labels[f"sum_{c}"] or 0) / n
+        spread = seen * share * (1 - share) * (1 - seen / (n + 1)) + 1e-9
+        scores.append(F.when(seen > 2, F.pow(F.col(f"sum_{c}") - seen * share, 2) / (spread + 1)))
+    best = counts.select("word", F.array_max(F.array(*scores)).alias("score")).dropna().orderBy(F.desc("score"), "word").limit(size)
+    return [row.word for row in best.collect()]
+
+
 class ChosenWords:
-    """Presence of the words that tell the classes of the training labels apart best."""
-
-    def __init__(self, documents: list[set[str]], labels: np.ndarray, size: int):
-        """``labels`` has a column of zeros and ones for each category, with NaN where it is not known."""
-        scores: Counter[str] = Counter()
-        for column in labels.T:
-            rows = [(words, label) for words, label in zip(documents, column) if not np.isnan(label)]
-            n = max(1, len(rows))
-            everywhere = Counter(word for words, _ in rows for word in words)
-            positive = Counter(word for words, label in rows if label for word in words)
-            share = sum(label for _, label in rows) / n
-            for word, seen in everywhere.items():
-                if seen > 2:
-                    expected = seen * share
-                    spread = expected * (1 - share) * (1 - seen / (n + 1)) + 1e-9
-                    scores[word] = max(scores[word], (positive[word] - expected) ** 2 / (spread + 1))
-        best = sorted(scores, key=lambda word: (-scores[word], word))[:size]
-        self.index = {word: i for i, word in enumerate(best)}
+    """Tells which of some words a text holds."""
+
+    def __init__(self, words: Iterable[str]):
+        self.index = {word: i for i, word in enumerate(words)}
 
     def rows(self, texts: Iterable[str | None]) -> np.ndarray:
         """One row per text, with a 1 for each chosen word that it holds."""
@@ -62,20 +75,24 @@ class Logistic:
     def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 0.3, steps: int = 12):
         share = (y.sum() + 0.5) / (len(y) + 1)
         self.scale = np.maximum(np.abs(x).max(axis=0), 1e-9) if len(x) else np.ones(x.shape[1])
-        design = np.hstack([x / self.scale, np.ones((len(x), 1))])
-        self.weights = np.zeros(design.shape[1])
+        self.weights = np.zeros(x.shape[1] + 1)
         self.weights[-1] = np.log(share / (1 - share))
+        self.ridge = np.append(np.full(x.shape[1], penalty), 1e-3)
         if 0 < y.sum() < len(y):
-            ridge = np.full(design.shape[1], penalty)
-            ridge[-1] = 1e-3
             for _ in range(steps):
-                p = sigmoid(design @ self.weights)
-                slope = design.T @ (y - p) - ridge * self.weights
-                bend = (design.T * (p * (1 - p) + 1e-6)) @ design + np.diag(ridge)
-                step = np.linalg.solve(bend, slope)
-                self.weights += step / max(1.0, np.abs(step).max() / 4)
-                if np.abs(step).max() < 1e-4:
+                if self.improve(self.pull(x, y)) < 1e-4:
                     break
 
+    def pull(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How rows pull at the weights: below, the slope of their likelihood; above it, how the slope bends. Pulls add up."""
+        design, p = np.hstack([x / self.scale, np.ones((len(x), 1))]), self(x)
+        return np.vstack([(design.T * (p * (1 - p) + 1e-6)) @ design, (y - p) @ design])
+
+    def improve(self, pull: np.ndarray) -> float:
+        """One step of Newton's method; returns its greatest change."""
+        step = np.linalg.solve(pull[:-1] + np.diag(self.ridge), pull[-1] - self.ridge * self.weights)
+        self.weights += step / max(1.0, np.abs(step).max() / 4)
+        return float(np.abs(step).max())
+
     def __call__(self, x: np.ndarray) -> np.ndarray:
         return sigmoid((x / self.scale) @ self.weights[:-1] + self.weights[-1])

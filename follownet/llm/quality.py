@@ -1,14 +1,15 @@
 """Document quality by co-training two classifiers that look at different things.
 
 One reads the content (words and punctuation), the other the page's metadata: source, language,
-length and layout. In every round each labels the unlabelled documents it is surest about and hands
-them to the other. At the end both are calibrated on labelled documents kept aside, and their
-evidence is added up.
+length and layout. In every round all unlabelled documents are read by both, and what one is sure of
+becomes a label for the other. The executors sum up what these labels would change in the other
+classifier, so only a few numbers travel, however many documents take part. At the end both are
+calibrated on labelled documents kept aside, and their evidence is added up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from follownet.llm.linear import WORD_SUPPORT, ChosenWords, Logistic, logit, sigmoid, tokens
+from follownet.llm.linear import WORD_SUPPORT, ChosenWords, Logistic, logit, sigmoid, telling_words
 from follownet.llm.samples import labelled_sample
+from follownet.session import cut_lineage
 
 LAYOUT, PLACES = 8, 16
-ROUNDS = 4
+ROUNDS = 5
 SURE = 0.95
+#: Sums of this many tasks are added up by one.
+FEWEST = 16
 
 
 def metadata_row(text: str | None, source: str | None, lang: str | None) -> np.ndarray:
@@ -38,26 +42,56 @@ def metadata_row(text: str | None, source: str | None, lang: str | None) -> np.n
     return row
 
 
+def _exchanged(features: DataFrame, models: list[Logistic]) -> list[list[np.ndarray]]:
+    """By model and class, the pull of all documents that the other model is sure about, after their number."""
+    sizes = [len(model.weights) * (len(model.weights) + 1) + 1 for model in models for _ in (0, 1)]
+
+    def pulls(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(size) for size in sizes]
+        for batch in batches:
+            views = _matrices(batch, len(models[0].scale))
+            guesses = [model(view) for model, view in zip(models, views)]
+            for total, (taker, label) in zip(found, ((0, 0), (0, 1), (1, 0), (1, 1))):
+                p = guesses[1 - taker]
+                rows = views[taker][(p if label else 1 - p) >= SURE]
+                total += np.append(len(rows), models[taker].pull(rows, np.full(len(rows), float(label))))
+        yield pa.record_batch({"pull": pa.array([np.concatenate(found).tobytes()], pa.binary())})
+
+    def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.frombuffer(pull.as_py()) for batch in batches for pull in batch.column("pull")), np.zeros(sum(sizes)))
+        yield pa.record_batch({"pull": pa.array([total.tobytes()], pa.binary())})
+
+    parts, rows = features.rdd.getNumPartitions(), features.mapInArrow(pulls, "pull binary")
+    while parts > FEWEST:
+        parts = -(-parts // FEWEST)
+        rows = rows.repartition(parts).mapInArrow(added, "pull binary")
+    total = sum((np.frombuffer(row.pull) for row in rows.collect()), np.zeros(sum(sizes)))
+    found = np.split(total, np.cumsum(sizes)[:-1])
+    return [found[:2], found[2:]]
+
+
+def _matrices(rows: pa.RecordBatch | pa.Table, words: int) -> list[np.ndarray]:
+    """Both views of documents from their features, a row for each."""
+    return [
+        np.frombuffer(b"".join(rows.column(name).to_pylist()), kind).reshape(rows.num_rows, width).astype(float)
+        for name, kind, width in (("content", np.uint8, words), ("meta", "<f8", LAYOUT + 2 * PLACES))
+    ]
+
+
 class CoTrained:
     """The two calibrated classifiers."""
 
-    def __init__(self, content: np.ndarray, meta: np.ndarray, y: np.ndarray, pool: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, views: list[np.ndarray], y: np.ndarray, unlabelled: DataFrame):
         aside = np.arange(len(y)) % 4 == 3
-        views = (content, meta)
-        known = [(view[~aside], y[~aside]) for view in views]
-        free = np.ones(len(pool[0]), bool)
-        for _ in range(ROUNDS):
-            sure = []
-            for (x, labels), unlabelled in zip(known, pool):
-                p = Logistic(x, labels)(unlabelled)
-                sure.append((np.flatnonzero(free & (np.maximum(p, 1 - p) >= SURE)), p))
-            for giver, taker in ((0, 1), (1, 0)):
-                at, p = sure[giver]
-                at = at[np.argsort(-np.abs(p[at] - 0.5), kind="stable")][: max(1, len(free) // (2 * ROUNDS))]
-                x, labels = known[taker]
-                known[taker] = np.vstack([x, pool[taker][at]]), np.concatenate([labels, (p[at] >= 0.5).astype(float)])
-                free[at] = False
-        self.models = [Logistic(x, labels) for x, labels in known]
+        known = [view[~aside] for view in views]
+        self.models = [Logistic(view, y[~aside]) for view in known]
+        for _ in range(ROUNDS if 0 < y[~aside].sum() < (~aside).sum() else 0):
+            for model, view, found in zip(self.models, known, _exchanged(unlabelled, self.models)):
+                # However many documents of a class there are, they weigh as much as the given ones of that class.
+                pull = model.pull(view, y[~aside])
+                for label, total in enumerate(found):
+                    pull += total[1:].reshape(pull.shape) * (y[~aside] == label).sum() / max(1, total[0])
+                model.improve(pull)
         share = (y.sum() + 0.5) / (len(y) + 1)
         self.prior = float(logit(np.array(share)))
         self.calibrated = [Logistic(logit(model(view[aside]))[:, None], y[aside]) for model, view in zip(self.models, views)]
@@ -68,32 +102,42 @@ class CoTrained:
         return np.column_stack([one, two, sigmoid(logit(one) + logit(two) - self.prior)])
 
 
+def _features(chosen: ChosenWords):
+    """A column function of text, source and language: both views as bytes."""
+
+    @F.arrow_udf("struct<content:binary,meta:binary>")
+    def of(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
+        some = list(zip(texts.to_pylist(), sources.to_pylist(), langs.to_pylist()))
+        content = [row.astype(np.uint8).tobytes() for row in chosen.rows(text for text, _, _ in some)]
+        meta = [metadata_row(*row).astype("<f8").tobytes() for row in some]
+        return pa.StructArray.from_arrays([pa.array(content, pa.binary()), pa.array(meta, pa.binary())], ["content", "meta"])
+
+    return of
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 4_000, words: int = 300) -> DataFrame:
     """``docs`` with ``_quality``: probabilities of good quality by content, by metadata and combined.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; ``labels`` has ``doc_id`` and a 0/1
-    ``quality``. At most ``sample`` labelled and as many further documents are used for fitting;
-    all rows are scored, repeated ones alike. Nulls count as empty. Without labels, the score is one half.
+    ``quality``. At most ``sample`` labelled documents are used; every document without a label takes
+    part in co-training. All rows are scored, repeated ones alike. Nulls count as empty. Without labels,
+    the score is one half. A column named ``_quality`` is replaced.
     """
     parts = ["text", "source", "lang"]
-    rows = labelled_sample(docs.select("doc_id", *parts), labels, ["quality"], sample).collect()
-    ids = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").dropna()
-    drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    pool = docs.select("doc_id", *parts).join(F.broadcast(drawn), "doc_id", "left_semi").limit(sample).collect()
-    y = np.array([row["_quality"] for row in rows], float)
-    chosen = ChosenWords([set(tokens(row.text)) for row in rows], y[:, None], min(words, len(y) // WORD_SUPPORT))
-
-    def views(some) -> tuple[np.ndarray, np.ndarray]:
-        meta = [metadata_row(text, source, lang) for text, source, lang in some]
-        return chosen.rows(text for text, _, _ in some), np.array(meta).reshape(len(meta), LAYOUT + 2 * PLACES)
-
-    model = CoTrained(*views([row[1:4] for row in rows]), y, views([row[1:4] for row in pool]))
+    drawn = labelled_sample(docs.select("doc_id", *parts), labels, ["quality"], sample)
+    chosen = ChosenWords(telling_words(drawn, ["_quality"], min(words, drawn.count() // WORD_SUPPORT)))
+    features = _features(chosen)
+    rows = drawn.orderBy("doc_id", "_quality").select(features(*parts).alias("f"), "_quality").select("f.*", "_quality").toArrow()
+    y = np.array(rows.column("_quality").to_pylist(), float)
+    free = docs.select("doc_id", features(*parts).alias("f")).join(labels.select("doc_id"), "doc_id", "left_anti").select("f.*")
+    model = CoTrained(_matrices(rows, len(chosen.index)), y, cut_lineage(free) if len(y) else free)
 
     @F.arrow_udf("array<double>")
     def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             some = list(zip(*(column.to_pylist() for column in columns)))
-            yield pa.array(list(model(*views(some))), pa.list_(pa.float64()))
+            meta = np.array([metadata_row(*row) for row in some]).reshape(len(some), LAYOUT + 2 * PLACES)
+            yield pa.array(list(model(chosen.rows(text for text, _, _ in some), meta)), pa.list_(pa.float64()))
 
     return docs.withColumn("_quality", score(*parts))
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from follownet.llm.linear import WORD_SUPPORT, ChosenWords, Logistic, logit, tokens
-from follownet.llm.samples import labelled_sample
+from follownet.llm.linear import WORD_SUPPORT, ChosenWords, Logistic, logit, telling_words
+from follownet.llm.samples import labelled_sample, packed, unpacked
 
 FOLDS = 3
 
@@ -44,13 +44,23 @@ class Chain:
         return np.column_stack(found)
 
 
+def _word_column(chosen: ChosenWords):
+    """A column function: a byte for each chosen word, 1 if the text holds it."""
+
+    @F.arrow_udf("binary")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([row.astype(np.uint8).tobytes() for row in chosen.rows(text.as_py() for text in texts)], pa.binary())
+
+    return of
+
+
 def _fitted(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = 4_000, words: int = 300) -> tuple[ChosenWords, Chain]:
-    rows = labelled_sample(docs.select("doc_id", "text"), labels, categories, sample, partly=True).select(
-        "text", F.array(*(f"_{c}" for c in categories)).alias("y")
-    ).collect()
-    y = np.array([row.y for row in rows], float).reshape(-1, len(categories))
-    chosen = ChosenWords([set(tokens(row.text)) for row in rows], y, min(words, len(y) // WORD_SUPPORT))
-    return chosen, Chain(chosen.rows(row.text for row in rows), y)
+    names = [f"_{c}" for c in categories]
+    drawn = labelled_sample(docs.select("doc_id", "text"), labels, categories, sample, partly=True)
+    chosen = ChosenWords(telling_words(drawn, names, min(words, drawn.count() // WORD_SUPPORT)))
+    rows = drawn.orderBy("doc_id", *names).select(_word_column(chosen)("text").alias("x"), F.array(*names).alias("y")).collect()
+    x = np.frombuffer(b"".join(row.x for row in rows), np.uint8).reshape(len(rows), len(chosen.index)).astype(float)
+    return chosen, Chain(x, np.array([row.y for row in rows], float).reshape(-1, len(categories)))
 
 
 def _scored(docs: DataFrame, chosen: ChosenWords, chain: Chain) -> DataFrame:
@@ -63,7 +73,7 @@ def _scored(docs: DataFrame, chosen: ChosenWords, chain: Chain) -> DataFrame:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = 4_000, words: int = 300) -> DataFrame:
-    """``docs`` with ``_toxicity``, an array of one probability per category, in their order.
+    """``docs`` with ``_toxicity``, an array of one probability per category, in their order; it replaces a column of that name.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each category; where one is null, the row still
     counts for the others. The models are fitted on at most ``sample`` labelled documents and
@@ -98,8 +108,8 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
 
     Without a usable label every row stays.
     """
-    scored, toxic = _judged(docs, labels, threshold)
-    return scored.where(~toxic).select(*(F.col(f"`{c}`") for c in docs.columns))
+    scored, toxic = _judged(packed(docs, "doc_id", "text"), labels, threshold)
+    return unpacked(scored.where(~toxic), docs.columns)
 
 
 def toxicity_scores(spark, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@ import os
 
 from corpus import SCHEMA, odd_texts, prose, table
 
+from follownet.llm.leaks import without_leaks
 from follownet.llm.quality import score_quality
+from follownet.llm.samples import labelled_sample
 from follownet.llm.toxicity import CATEGORIES, score_toxicity, toxicity_labels, without_toxic
 
 
@@ -39,6 +41,24 @@ def test_toxicity_filter_without_labels_or_without_quality(spark):
     assert {r.doc_id for r in without_toxic(docs, labels).collect()} == {i for i in range(80) if i % 4}
 
 
+def test_filters_keep_columns_of_any_name(spark):
+    names = ["doc_id", "text", "_leaks", "_toxicity", "_quality", "_row", "_id", "a.b"]
+    docs = spark.createDataFrame([(i, prose(i), 1, "t", "q", "r", i, "dot") for i in range(12)], ", ".join(
+        f"`{n}` {k}" for n, k in zip(names, ["long", "string", "int", "string", "string", "string", "long", "string"])
+    ))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(12)], "doc_id long, quality int, toxic int")
+    benchmark = spark.createDataFrame([(1, prose(3))], "item_id long, text string")
+    for kept, n in ((without_toxic(docs, labels), 12), (without_leaks(docs, benchmark), 11)):
+        rows = kept.collect()
+        assert kept.columns == names and len(rows) == n and all(tuple(r)[2:] == (1, "t", "q", "r", r.doc_id, "dot") for r in rows)
+
+
+def test_copies_of_a_labelled_document_count_once(spark):
+    docs = table(spark, ["a", "b"])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    assert labelled_sample(docs.union(docs).union(docs).select("doc_id", "text"), labels, ["quality"], 5).count() == 2
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = table(spark, odd_texts())
     labels = spark.createDataFrame([(3, 1, 0), (4, None, 1), (5, 0, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
