@@ -82,3 +82,16 @@ def test_half_written_attempts_are_passed_over(spark, tmp_path):
     assert versioned.write_version_at(rows, root, 1) and not versioned.write_version_at(rows, root, 1)
     assert commit_once(rows, root, 0) and not commit_once(rows, root, 0)
     assert versioned.read_latest(spark, root).count() == read_committed(spark, root, "id long").count() == 3
+
+
+def test_ingest_keeps_the_earliest_copy_in_any_landing_order(spark, tmp_path):
+    source, out = tmp_path / "landing", str(tmp_path / "out")
+    source.mkdir()
+    for part, (minute, n) in enumerate([(5, 1), (1, 1), (3, 1)]):  # copies of one event
+        duckdb.sql(
+            f"COPY (SELECT 7::BIGINT event_id, 1::BIGINT user_id, 2::BIGINT follower_id, 'follow' AS action, TIMESTAMP '2026-03-01 10:00:00' event_time, "
+            f"TIMESTAMP '2026-03-01 10:0{minute}:00' ingest_time, 'web' client) TO '{source}/part-{part}.parquet' (FORMAT PARQUET)"
+        )
+        found = streams.stream_follow_ingest(spark, str(tmp_path), out=out, source=str(source)).collect()
+        assert len(found) == n
+    assert found[0].ingest_time.minute == 1

@@ -46,3 +46,17 @@ def test_command_line_exit_status(data_root, tmp_path):
         env=env, capture_output=True, timeout=600,
     )
     assert bad.returncode == 1
+
+
+def test_every_job_can_be_named_on_the_command_line():
+    import importlib
+    import inspect
+
+    from follownet.__main__ import PLAN_MODULES, find_job
+
+    folder = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "follownet", "plans")
+    for name in sorted(f[:-3] for f in os.listdir(folder) if f.endswith(".py") and f not in ("__init__.py", "sql_common.py")):
+        assert name in PLAN_MODULES
+        module = importlib.import_module(f"follownet.plans.{name}")
+        jobs = [n for n, f in inspect.getmembers(module, inspect.isfunction) if f.__module__ == module.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]]
+        assert all(callable(find_job(n)) for n in jobs if not n.startswith("_"))
