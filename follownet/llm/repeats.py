@@ -207,6 +207,8 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A null text is empty, null ids come last, and of different texts with one id the smaller hash
     comes first. Rows equal in id and text are one document and share its result.
     """
+    if not ANCHOR <= length < ANCHOR + 128:
+        raise ValueError(f"length must be from {ANCHOR} to {ANCHOR + 127}, not {length}")
     spark = docs.sparkSession
     keyed = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text")

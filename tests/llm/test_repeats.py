@@ -1,3 +1,4 @@
+import pytest
 from corpus import SCHEMA, odd_texts, prose, table
 
 from follownet.llm.repeats import find_repeats
@@ -30,3 +31,9 @@ def test_repeated_rows_and_empty_table(spark):
     found = find_repeats(docs.union(docs)).collect()
     assert sorted((r.doc_id, len(r.kept)) for r in found) == [(0, len(prose(1)))] * 2 + [(1, 0)] * 2
     assert find_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("length", [31, 160])
+def test_lengths_that_cannot_be_told_apart_are_refused(spark, length):
+    with pytest.raises(ValueError, match="length"):
+        find_repeats(table(spark, ["a"]), length)
