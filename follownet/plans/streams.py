@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from follownet.functions.actions import FOLLOW
 from follownet.plans.events import APPLY_FOLLOW_EVENTS_SQL, CLEAN_CTE, snapshot_pairs
-from follownet.plans.sql_common import EDGES_CTE
-from follownet.session import work_path
+from follownet.operators.edges import as_edges, simple_edges
+from follownet.plans.sql_common import EDGES_CTE, SIMPLE_CTE
+from follownet.session import cut_lineage, work_path
 from follownet.sources import versioned
+from follownet.sources.tables import read_edges
+from follownet.streaming import alerts as L
 from follownet.streaming import jobs as J
 from follownet.streaming.commit import BATCH, commit_once, read_committed
 
@@ -144,6 +147,14 @@ def stream_follower_counts(
     return snapshot.unionByName(moved).groupBy("user_id").agg(F.sum("change").alias("followers"))
 
 
+def stream_follow_alerts(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None) -> DataFrame:
+    """Tell an account when two accounts it follows start to follow the same third one within a day."""
+    out = out or work_path(spark, "stream_follow_alerts")
+    simple = cut_lineage(simple_edges(as_edges(read_edges(spark, folder))))
+    L.follow_alerts(spark, _stream(spark, folder, source), simple, out, f"{out}/_checkpoint")
+    return L.alerts(spark, simple, out)
+
+
 # Reference SQL stating each job's final result (DuckDB, tables registered as views).
 STREAM_FOLLOW_INGEST_SQL = f"WITH {CLEAN_CTE} SELECT * FROM ce"
 STREAM_HOURLY_FOLLOWS_SQL = (
@@ -166,3 +177,10 @@ STREAM_FOLLOWER_COUNTS_SQL = (
     "FROM sp FULL JOIN last ON sp.user_id = last.user_id AND sp.follower_id = last.follower_id) "
     "SELECT user_id, count(*) FILTER (WHERE present AND follower_id <> user_id) AS followers FROM pr GROUP BY user_id"
 )
+STREAM_FOLLOW_ALERTS_SQL = (
+    f"WITH {SIMPLE_CTE}, {CLEAN_CTE}, w AS (SELECT DISTINCT user_id AS b, follower_id AS c, event_time AS t FROM ce WHERE action = 'follow' AND user_id <> follower_id), "
+    "p AS (SELECT n.b, n.c, o.c AS d, n.t FROM w n JOIN w o ON n.b = o.b AND n.c <> o.c AND o.t BETWEEN n.t - INTERVAL 24 HOUR AND n.t), "
+    "r AS (SELECT x.dst AS a, p.b, min(p.t) AS t FROM p JOIN s x ON x.src = p.c JOIN s y ON y.src = p.d AND y.dst = x.dst WHERE x.dst <> p.b GROUP BY 1, 2) "
+    "SELECT a AS account_id, b AS suggested_id, t AS alerted_at FROM r WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.src = r.b AND s.dst = r.a) "
+    "AND NOT EXISTS (SELECT 1 FROM w WHERE w.b = r.b AND w.c = r.a AND w.t <= r.t)"
+)

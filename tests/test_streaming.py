@@ -2,11 +2,13 @@
 
 import os
 import time
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
 
 from follownet.plans import streams
+from follownet.streaming.jobs import EVENT_SCHEMA
 from oracle import assert_same
 
 
@@ -31,6 +33,7 @@ JOBS = {
     "stream_hourly_follows": (streams.stream_hourly_follows, streams.STREAM_HOURLY_FOLLOWS_SQL, "out"),
     "stream_trending_accounts": (streams.stream_trending_accounts, streams.STREAM_TRENDING_ACCOUNTS_SQL, "out"),
     "stream_follower_counts": (streams.stream_follower_counts, streams.STREAM_FOLLOWER_COUNTS_SQL, "out"),
+    "stream_follow_alerts": (streams.stream_follow_alerts, streams.STREAM_FOLLOW_ALERTS_SQL, "out"),
     "stream_graph_update": (streams.stream_graph_update, streams.STREAM_GRAPH_UPDATE_SQL, "table"),
 }
 
@@ -95,3 +98,27 @@ def test_ingest_keeps_the_earliest_copy_in_any_landing_order(spark, tmp_path):
         found = streams.stream_follow_ingest(spark, str(tmp_path), out=out, source=str(source)).collect()
         assert len(found) == n
     assert found[0].ingest_time.minute == 1
+
+
+def test_alerts_by_hand(spark, folder_of, tmp_path):
+    """Accounts 1 and 2 are friends of 10 and of 11; everything here is made up for the test."""
+    follows = [  # followed, follower, day, hour
+        (50, 1, 2, 10), (50, 2, 3, 10),  # a day apart to the hour: still together
+        (51, 1, 2, 10), (51, 2, 3, 11),  # an hour too late
+        (52, 1, 2, 10), (52, 1, 2, 11),  # one friend twice
+        (53, 1, 2, 10), (53, 2, 2, 12), (53, 10, 2, 12), (53, 11, 2, 13),  # 10 was as quick, 11 was not
+        (54, 1, 2, 10), (54, 2, 2, 12),  # a friend of 10 already
+        (1, 2, 2, 10), (1, 1, 2, 10),  # about a friend, by one other only
+    ]
+    rows = [(n, user, follower, "follow", datetime(2026, 3, day, hour, tzinfo=timezone.utc), datetime(2026, 3, 9, tzinfo=timezone.utc), "web")
+            for n, (user, follower, day, hour) in enumerate(follows)]
+    edges = [(1, 10), (2, 10), (54, 10), (1, 11), (2, 11), (10, 10), (None, 10), (1, None)]
+    folder = folder_of(edges=(edges, "user_id long, follower_id long"))
+    source, out = tmp_path / "landing", str(tmp_path / "out")
+    source.mkdir()
+    for part, some in enumerate((rows[::-2], rows[-2::-2])):  # the two follows of a pair land apart, the later one first
+        spark.createDataFrame(some, EVENT_SCHEMA).coalesce(1).write.parquet(str(source / f"part={part}"))
+        found = streams.stream_follow_alerts(spark, folder, out=out, source=str(source / "*")).collect()
+    told = {(r.account_id, r.suggested_id): (r.alerted_at.day, r.alerted_at.hour) for r in found}
+    assert len(told) == len(found)
+    assert told == {(10, 50): (3, 10), (11, 50): (3, 10), (11, 53): (2, 12), (11, 54): (2, 12)}
