@@ -150,11 +150,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     )
     component = connected_components(linked_fingerprints(marked, max_distance)).withColumnRenamed("node", "fp")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    alike = (
+    alike = cut_lineage(
         marked.groupBy("fp").agg(F.min(first).alias("first")).join(component, "fp", "left")
         .withColumn("component", F.coalesce("component", "fp"))
     )
-    lowest = alike.groupBy("component").agg(F.min("first").alias("lowest"))
+    lowest = cut_lineage(alike.groupBy("component").agg(F.min("first").alias("lowest")))  # written, so that Spark can split a giant component
     found = alike.join(lowest, "component").select("fp", "lowest")
     return marked.join(found, "fp").select(
         "doc_id", "text_hash", "fp", F.col("lowest.doc_id").alias("component_id"),
