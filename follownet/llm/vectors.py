@@ -10,6 +10,7 @@ with all it holds. What is left is compared exactly, in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from follownet.llm.arrays import Forest
+from follownet.llm.arrays import Forest, runs
 from follownet.operators.components import connected_components
 from follownet.session import cut_lineage, shuffle_partitions
 
@@ -25,6 +26,8 @@ GRID_AXES = 4
 SEQUENCE = 4_096
 LEAF = 256
 FAN_OUT = 8
+#: Sequences are dealt to tasks in squares of this side, so that one travels once for all its partners there.
+SIDE = 4
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -127,7 +130,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, axis_sample: int
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, number = None, 0
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             table = pa.Table.from_batches([batch]) if batch is not None else None
             held = pa.concat_tables([held, table]) if held is not None and table is not None else held if table is None else table
             while held is not None and held.num_rows and (batch is None or held.num_rows > SEQUENCE):
@@ -153,47 +156,54 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, axis_sample: int
     starts = parts.groupBy("task").agg(F.count(F.lit(1)).alias("n")).select("task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     sequences = parts.join(F.broadcast(starts), "task").withColumn("sequence", F.col("start") + F.col("nth"))
 
+    def linked(a: int, b: int, rows_a: np.ndarray, rows_b: np.ndarray, along_a: np.ndarray, along_b: np.ndarray, copies_a: np.ndarray, copies_b: np.ndarray) -> pa.RecordBatch:
+        """For each vector of two sequences with a link: how many it has here, and the first vector of its group."""
+        same = a == b
+        links = np.zeros(len(rows_a) + (0 if same else len(rows_b)), np.int64)
+        points = np.concatenate([np.arange(len(rows_a)) + (a << 20), np.arange(len(links) - len(rows_a)) + (b << 20)])
+        second, groups = 0 if same else len(rows_a), Forest(len(links))
+        for i, k in _pair_intervals(along_a, along_b, same, eps2):
+            x, y = np.nonzero(rows_a[i] @ rows_b[k].T >= min_cosine)
+            x, y = x + i.start, y + k.start
+            if same:
+                x, y = x[x < y], y[x < y]
+            if len(x):
+                np.add.at(links, x, copies_b[y])
+                np.add.at(links, y + second, copies_a[x])
+                groups.link(x, y + second)
+        some = np.flatnonzero(links)
+        return pa.record_batch({"point": points[some], "low": points[groups.label[some]], "links": links[some]})
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                same = row["a"] == row["b"]
-                a, b = (np.frombuffer(row[f"{side}_vectors"]).reshape(-1, row["size"]) for side in "ab")
-                copies_a, copies_b = (np.frombuffer(row[f"{side}_copies"], "<i8") for side in "ab")
-                links_a, links_b, groups = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64), Forest(len(a) + (0 if same else len(b)))
-                for i, k in _pair_intervals(turned(a), turned(b), same, eps2):
-                    x, y = np.nonzero(a[i] @ b[k].T >= min_cosine)
-                    x, y = x + i.start, y + k.start
-                    if same:
-                        x, y = x[x < y], y[x < y]
-                    if len(x):
-                        np.add.at(links_a, x, copies_b[y])
-                        np.add.at(links_b, y, copies_a[x])
-                        groups.link(x, y if same else y + len(a))
-                links = links_a + links_b if same else np.concatenate([links_a, links_b])
-                some = np.flatnonzero(links)
-                if len(some):
-                    low = groups.label[some] + (row["a"] << 20)
-                    ids = some + (row["a"] << 20)
-                    if not same:
-                        ids[some >= len(a)] = some[some >= len(a)] - len(a) + (row["b"] << 20)
-                        other = groups.label[some] >= len(a)
-                        low[other] = groups.label[some][other] - len(a) + (row["b"] << 20)
-                    yield pa.record_batch({"point": pa.array(ids), "low": pa.array(low), "links": pa.array(links[some])})
-
-    left, right = (sequences.select(F.col("sequence").alias(side), *(["size"] if side == "a" else []), *(F.col(c).alias(f"{side}_{c}") for c in ("vectors", "copies"))) for side in "ab")
-    pairs = _close_intervals(sequences, eps2)
+        for square in runs(batches, "square"):
+            held = {}
+            for row in square.to_pylist():
+                rows = np.frombuffer(row["vectors"]).reshape(-1, row["size"])
+                held[row["sequence"]] = rows, turned(rows), np.frombuffer(row["copies"], "<i8"), row["partners"]
+            for a, (rows_a, along_a, copies_a, partners) in held.items():
+                for b in partners:
+                    rows_b, along_b, copies_b, _ = held[b]
+                    yield linked(a, b, rows_a, rows_b, along_a, along_b, copies_a, copies_b)
+
+    ends = F.array(F.struct(F.col("a").alias("sequence"), F.col("b").alias("partner")), F.struct(F.col("b").alias("sequence"), F.lit(None).cast("long").alias("partner")))
+    wanted = (
+        _close_intervals(sequences, eps2)
+        .select((F.shiftleft(F.floor(F.col("a") / SIDE), 32) + F.floor(F.col("b") / SIDE)).alias("square"), F.explode(ends).alias("end"))
+        .groupBy("square", "end.sequence").agg(F.collect_list("end.partner").alias("partners"))
+    )
     links = cut_lineage(
-        pairs.join(left, "a").join(right, "b").repartition(shuffle_partitions(spark), "a", "b").mapInArrow(compare, "point long, low long, links long")
+        wanted.join(sequences.select("sequence", "size", "vectors", "copies"), "sequence")
+        .repartition(shuffle_partitions(spark), "square").sortWithinPartitions("square").mapInArrow(compare, "point long, low long, links long")
     )
     component = connected_components(links.select("point", "low")).withColumnRenamed("node", "point")
     numbered = sequences.select("sequence", F.posexplode(F.arrays_zip("h1", "h2")).alias("nth", "key")).select(
         (F.shiftleft("sequence", 20) + F.col("nth")).alias("point"), "key.*"
     )
-    found = (
+    found = cut_lineage(
         numbered.join(points.select("h1", "h2", "first_id", "copies"), ["h1", "h2"]).join(links.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
         .join(component, "point", "left").withColumn("component", F.coalesce("component", "point"))
     )
-    lowest = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    lowest = cut_lineage(found.groupBy("component").agg(F.min("first_id").alias("component_id")))  # written, so that Spark can split a giant component
     judged = cut_lineage(found.join(lowest, "component").select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id", F.lit(True).alias("usable")))
     return keyed.select("vec_id", "h1", "h2", "usable").join(judged, ["h1", "h2", "usable"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
