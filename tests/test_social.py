@@ -1,5 +1,8 @@
 """Follow-back, similarity, recommendation and history results worked out by hand on small made-up graphs."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from conftest import edge_df
@@ -37,6 +40,22 @@ def test_similar_accounts(simple):
     assert rows(social.similar_accounts(simple)) == [(1, 1, 2, 2, 0.5), (2, 1, 1, 2, 0.5)]
 
 
+@pytest.mark.parametrize("heavy", [1, 4, 12, 1_000])
+def test_similar_accounts_equal_brute_force_however_many_followers_are_heavy(spark, heavy):
+    rng = random.Random(3)
+    # Followers 100 to 159 follow few of the 30 accounts, 200 to 205 nearly all; 50 to 53 have only such followers.
+    pairs = {(rng.randrange(30), f) for f in range(100, 160) for _ in range(rng.randrange(1, 9))}
+    pairs |= {(a, f) for f in range(200, 206) for a in [*range(30), 50, 51, 52, 53] if rng.random() < 0.8}
+    followers = defaultdict(set)
+    for account, follower in pairs:
+        followers[account].add(follower)
+    expected = []
+    for a, mine in followers.items():
+        shared = [(-len(mine & other) / len(mine | other), b, len(mine & other)) for b, other in followers.items() if b != a and len(mine & other) > 1]
+        expected += [(a, rank, b, common, -score) for rank, (score, b, common) in enumerate(sorted(shared)[:5], 1)]
+    assert rows(social.similar_accounts(as_edges(edge_df(spark, pairs)), heavy=heavy)) == sorted(expected, key=str)
+
+
 def clean(spark, events):
     """Made-up events of March 2026: id, followed, follower, action, day and time."""
     return spark.createDataFrame(
