@@ -1,7 +1,7 @@
 """Follow-back, similarity, recommendation and history results worked out by hand on small made-up graphs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -35,6 +35,32 @@ def test_recommendations(simple):
     assert rows(social.follow_recommendations(simple)) == [(1, 1, 5, 1), (3, 1, 5, 1), (4, 1, 5, 1)]
 
 
+@pytest.mark.parametrize("long", [1, 5, 2_000])
+def test_two_hops_equal_brute_force_however_many_lists_are_long(spark, monkeypatch, long):
+    monkeypatch.setattr(social, "LONG_LIST", long)
+    rng = random.Random(5)
+    pairs = {(rng.randrange(40), f) for f in range(60) for _ in range(rng.randrange(1, 9))}
+    pairs = {(u, f) for u, f in pairs if u != f}
+    follows = defaultdict(set)
+    for account, follower in pairs:
+        follows[follower].add(account)
+    reach, suggested = [], []
+    for a, mine in follows.items():
+        scores = Counter(b for c in mine for b in follows.get(c, ()) if b != a)
+        reach += [(a, len(scores))] if scores else []
+        best = sorted((-n, b) for b, n in scores.items() if b not in mine)[:10]
+        suggested += [(a, rank, b, -n) for rank, (n, b) in enumerate(best, 1)]
+    graph = as_edges(edge_df(spark, pairs))
+    assert rows(social.two_hop_reach(graph)) == sorted(reach, key=str)
+    assert rows(social.follow_recommendations(graph)) == sorted(suggested, key=str)
+
+
+def test_walks_over_two_steps_are_not_moved(simple):
+    for query in (social.follow_recommendations,):
+        plan = query(simple)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("REPARTITION_BY_NUM")].replace("Exchange hashpartitioning(a", "", 1)
+
+
 def test_similar_accounts(simple):
     # 1 and 2 share followers 3 and 4 of four in all; 5 shares only follower 2 with 1.
     assert rows(social.similar_accounts(simple)) == [(1, 1, 2, 2, 0.5), (2, 1, 1, 2, 0.5)]
