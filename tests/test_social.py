@@ -56,7 +56,7 @@ def test_two_hops_equal_brute_force_however_many_lists_are_long(spark, monkeypat
 
 
 def test_walks_over_two_steps_are_not_moved(simple):
-    for query in (social.follow_recommendations,):
+    for query in (social.two_hop_reach, social.follow_recommendations):
         plan = query(simple)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan[: plan.index("REPARTITION_BY_NUM")].replace("Exchange hashpartitioning(a", "", 1)
 
