@@ -86,7 +86,7 @@ def approx_directed_triangles(simple: DataFrame, one_in: int = 2, seed: int = 7)
     Wedges are drawn by a hash of their accounts before the join that looks for the closing link,
     and the count is scaled back. The relative error is about ``sqrt((one_in - 1) / triangles)``.
     """
-    rows = T.triangle_rows(weighted_links(simple), wedge=F.pmod(F.xxhash64("v", "u", "w", F.lit(seed)), F.lit(one_in)) == 0)
+    rows = T.triangle_rows(weighted_links(simple), wedge=lambda w: F.pmod(F.xxhash64("v", "u", w, F.lit(seed)), F.lit(one_in)) == 0)
     return rows.agg((F.coalesce(F.sum(F.col("cw") + F.col("ccw")), F.lit(0)) * one_in).cast("double").alias("triangles_estimate"))
 
 

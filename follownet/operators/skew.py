@@ -29,13 +29,12 @@ def hot_keys(heavy: DataFrame, on: list[str], partitions: int | None = None) ->
     """Keys of ``heavy`` holding more than half an average partition, with their bucket count.
 
     Returns a small DataFrame ``(*on, _buckets)`` (at most ``2 * partitions`` rows), or None when no
-    key is hot. Runs two small actions over the partial-aggregated key counts.
+    key is hot. Runs two small actions: a count, and one over the partial-aggregated key counts.
     """
     spark = heavy.sparkSession
     partitions = partitions or shuffle_partitions(spark)
     counts = heavy.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    per_partition = max(1, total // partitions)
+    per_partition = max(1, heavy.count() // partitions)
     threshold = max(1, per_partition // 2)
     top = (
         counts.where(F.col("_n") > threshold)

@@ -15,12 +15,14 @@ of a large fan of paths; the work is bounded by ``O(links^1.5)`` and spread even
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import multiplicity, undirected_links, weighted_links
 from follownet.operators.paths import _join
-from follownet.operators.skew import salted_join
+from follownet.operators.skew import hot_keys, salted_join
 from follownet.session import cut_lineage
 
 # Largest number of edges that may be broadcast to every task.
@@ -142,7 +144,8 @@ def closed_paths_by_start(edges: DataFrame, strategy: str = "salted") -> DataFra
 def _oriented(links: DataFrame) -> DataFrame:
     """Orient weighted links ``(x, y, m_xy, m_yx)`` from lower to higher ``(degree, id)``.
 
-    Returns ``(lo, hi, f, b)`` with ``f = m(lo, hi)`` and ``b = m(hi, lo)``, and the links' other columns.
+    Returns ``(lo, hi, f, b, rank)`` with ``f = m(lo, hi)``, ``b = m(hi, lo)`` and the degree of ``hi`` as
+    ``rank``, and the links' other columns.
     """
     others = [c for c in links.columns if c not in ("x", "y", "m_xy", "m_yx")]
     degree = (
@@ -151,57 +154,73 @@ def _oriented(links: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("d"))
     )
     with_x = salted_join(links, degree.select(F.col("v").alias("x"), F.col("d").alias("dx")), ["x"])
-    with_y = salted_join(with_x, degree.select(F.col("v").alias("y"), F.col("d").alias("dy")), ["y"])
+    with_y = salted_join(with_x, degree.select(F.col("v").alias("y"), F.col("d").alias("dy")), ["y"], hot=hot_keys(links, ["y"]), detect=False)
     x_low = F.col("dx") <= F.col("dy")  # ties go to the smaller id, and x < y always
     return with_y.select(
         F.when(x_low, F.col("x")).otherwise(F.col("y")).alias("lo"),
         F.when(x_low, F.col("y")).otherwise(F.col("x")).alias("hi"),
         F.when(x_low, F.col("m_xy")).otherwise(F.col("m_yx")).alias("f"),
         F.when(x_low, F.col("m_yx")).otherwise(F.col("m_xy")).alias("b"),
+        F.greatest("dx", "dy").alias("rank"),
         *others,
     )
 
 
-def linked_triples(links: DataFrame, written: bool = False, wedge: Column | None = None) -> DataFrame:
+def _higher_neighbours(links: DataFrame) -> DataFrame:
+    """``(lo, his, links)``: each account's higher neighbours in degree order, and what is known of the link to each."""
+    up, timed = _oriented(links), "since" in links.columns
+    link = F.struct("f", "b", *(["since", "until"] if timed else []))
+    if timed:  # one entry for each neighbour, with all the times of the link
+        up, link = up.groupBy("lo", "hi").agg(F.max("rank").alias("rank"), F.collect_list(link).alias("link")), F.col("link")
+    ordered = up.groupBy("lo").agg(F.sort_array(F.collect_list(F.struct("rank", "hi", link.alias("link")))).alias("all"))
+    return ordered.select("lo", F.col("all.hi").alias("his"), F.col("all.link").alias("links"))
+
+
+def linked_triples(links: DataFrame, written: bool = False, wedge: Callable[[Column], Column] | None = None) -> DataFrame:
     """Every undirected triangle once, as ``v < u < w`` in degree order with the weights of its links.
 
     ``f1, b1`` are ``m(v,u), m(u,v)``; ``f2, b2`` belong to ``u, w`` and ``f3, b3`` to ``v, w`` alike.
-    ``links`` is :func:`weighted_links` output; it and the oriented links are each written once, since
-    every later step reads them more than once. If links carry ``since`` and ``until`` (the end is not
+    ``links`` is :func:`weighted_links` output; it and the lists of higher neighbours are each written once,
+    since every later step reads them more than once. If links carry ``since`` and ``until`` (the end is not
     included), a triangle stands for each time that all three have in common, in columns of these names.
-    ``wedge`` is a condition on ``v, u, w`` that paths must meet before the search for a closing link.
+    ``wedge(w)`` is a condition on ``w`` and the columns ``v, u`` that paths must meet before the search for
+    a closing link.
+
+    There are many more paths over two links than links, so paths do not travel: ``v`` sends each higher
+    neighbour ``u`` the list of those above ``u``, and ``u`` keeps the ones that it is linked to as well.
     """
     if not written:
         links = cut_lineage(links, "links")
-    up = cut_lineage(_oriented(links), "oriented")
     timed = "since" in links.columns
+    lists = cut_lineage(_higher_neighbours(links), "neighbours")
+    sent = lists.select(F.col("lo").alias("v"), F.posexplode("his").alias("at", "u"), "his").where("at < size(his) - 1").select(
+        "v", "u", F.expr("slice(his, at + 2, size(his))").alias("ws")
+    )
+    if wedge is not None:
+        sent = sent.withColumn("ws", F.filter("ws", wedge)).where("size(ws) > 0")
+    hot = hot_keys(lists.select(F.explode("his").alias("u")), ["u"])
+    met = salted_join(sent, lists.select(F.col("lo").alias("u"), "his", "links"), ["u"], hot=hot, detect=False)
 
-    def side(lo: str, hi: str, n: int) -> DataFrame:
-        names = {"lo": lo, "hi": hi, "f": f"f{n}", "b": f"b{n}"} | ({"since": f"since{n}", "until": f"until{n}"} if timed else {})
-        return up.select(*(F.col(old).alias(new) for old, new in names.items()))
-
-    def common(*sides: int) -> tuple[Column, Column]:
-        return F.greatest(*(f"since{n}" for n in sides)), F.least(*(f"until{n}" for n in sides))
+    def link(to: str, n: int) -> Column:
+        return F.expr(f"element_at(links, int(array_position(his, {to})))").alias(f"link{n}")
 
-    wedges = salted_join(side("v", "u", 1), side("u", "w", 2), ["u"])
-    if wedge is not None:
-        wedges = wedges.where(wedge)
+    closed = met.select("v", "u", "his", "links", F.explode(F.array_intersect("ws", "his")).alias("w")).select("v", "u", "w", link("w", 2))
+    known = closed.join(lists.withColumnRenamed("lo", "v"), "v").select("v", "u", "w", "link2", link("u", 1), link("w", 3))
     if timed:
-        since, until = common(1, 2)
-        wedges = wedges.where(since < until)
-    closed = wedges.join(side("v", "w", 3), ["v", "w"])
-    weights = ["f1", "b1", "f2", "b2", "f3", "b3"]
+        for n in (1, 2, 3):
+            known = known.withColumn(f"link{n}", F.explode(f"link{n}"))
+    weights = [F.col(f"link{n}.{c}").alias(f"{c}{n}") for n in (1, 2, 3) for c in "fb"]
     if not timed:
-        return closed.select("v", "u", "w", *weights)
-    since, until = common(1, 2, 3)
-    return closed.where(since < until).select("v", "u", "w", *weights, since.alias("since"), until.alias("until"))
+        return known.select("v", "u", "w", *weights)
+    since, until = F.greatest(*(f"link{n}.since" for n in (1, 2, 3))), F.least(*(f"link{n}.until" for n in (1, 2, 3)))
+    return known.where(since < until).select("v", "u", "w", *weights, since.alias("since"), until.alias("until"))
 
 
 #: Directed triangles in both senses, from the columns of :func:`linked_triples`.
 CLOCKWISE, ANTICLOCKWISE = "f1 * f2 * b3", "f3 * b2 * b1"
 
 
-def triangle_rows(links: DataFrame, written: bool = False, wedge: Column | None = None) -> DataFrame:
+def triangle_rows(links: DataFrame, written: bool = False, wedge: Callable[[Column], Column] | None = None) -> DataFrame:
     """Every undirected triangle once, as ``(v, u, w, cw, ccw)``.
 
     ``v < u < w`` in degree order; ``cw = m(v,u) m(u,w) m(w,v)`` and ``ccw = m(v,w) m(w,u) m(u,v)``

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import edge_df
 from follownet.operators import degrees, paths, triangles
-from follownet.operators.edges import as_edges, cap_ids, simple_edges
+from follownet.operators.edges import as_edges, cap_ids, simple_edges, weighted_links
 
 # name: (edges, P two-hop paths, W closed walks, S closed paths)
 SMALL_CASES = {
@@ -136,3 +136,18 @@ def test_partition_count_does_not_change_results(spark):
     base = triangles.closed_walk_count(e).first()[0]
     assert triangles.closed_walk_count(e.repartition(7)).first()[0] == base
     assert triangles.closed_walk_count(e.coalesce(1)).first()[0] == base
+
+
+def test_no_join_makes_a_row_for_each_path_over_two_links(spark, monkeypatch):
+    everyone = [(a, b) for a in range(12) for b in range(12) if a < b]
+    links = weighted_links(edge_df(spark, everyone).toDF("src", "dst"))
+    made, join = [], triangles.salted_join
+
+    def counted(*args, **options):
+        result = join(*args, **options)
+        made.append(result.count())
+        return result
+
+    monkeypatch.setattr(triangles, "salted_join", counted)
+    assert triangles.triangle_rows(links).count() == 220
+    assert max(made) <= len(everyone)
