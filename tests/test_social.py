@@ -61,6 +61,16 @@ def test_walks_over_two_steps_are_not_moved(simple):
         assert "Exchange" not in plan[: plan.index("REPARTITION_BY_NUM")].replace("Exchange hashpartitioning(a", "", 1)
 
 
+def test_a_popular_account_sends_its_list_once_to_each_block(spark, monkeypatch):
+    sent, pack = [], social._packed_lists
+    monkeypatch.setattr(social, "_packed_lists", lambda lists: sent.append(pack(lists)) or sent[-1])
+    # 400 accounts follow 1, who follows 2.
+    graph = as_edges(edge_df(spark, [(1, f) for f in range(10, 410)] + [(2, 1)]))
+    assert social.follow_recommendations(graph).count() == 400
+    lists, blocks = sent[0].selectExpr("sum(n)", "count(distinct a_block)").first()
+    assert lists <= 401 + blocks
+
+
 def test_similar_accounts(simple):
     # 1 and 2 share followers 3 and 4 of four in all; 5 shares only follower 2 with 1.
     assert rows(social.similar_accounts(simple)) == [(1, 1, 2, 2, 0.5), (2, 1, 1, 2, 0.5)]
